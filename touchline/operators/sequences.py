@@ -130,6 +130,81 @@ def persist_labels(rows: DataFrame, label_frames: int, start: str = "_start", ou
     return rows.withColumn(out, F.when(keep, F.col("_newest.l")))
 
 
+def label_tracks(
+    rows: DataFrame,
+    distance: str,
+    ball_speed: str,
+    radius: float | None,
+    min_frames: int,
+    rules: list[EventRule],
+    label_frames: int,
+    poss_out: str = "_poss",
+    event_out: str = "_event",
+) -> DataFrame:
+    """Possession flags and event labels together, in three window levels.
+
+    Window expressions that share a level are computed by one window operator over the
+    chunked tracks (one sort, no exchange), instead of one operator per expression.
+    """
+    d = F.col(distance)
+    speed = F.col(ball_speed)
+    m = max(1, int(min_frames))
+    p = max(1, int(label_frames))
+    rows = rows.withColumns({
+        "_n_here": F.count(F.lit(1)).over(_range(0, 0)),
+        "_n_prev": F.count(F.lit(1)).over(_range(-1, -1)),
+    })
+    clean = F.col("_n_here") == 1
+    plain = {"_clean": clean, "_link": clean & (F.col("_n_prev") == 1)}
+    ordered = rule_priority(rules)
+    if radius is not None:
+        plain["_cand"] = clean & d.isNotNull() & (d <= f32(radius))
+    for i, rule in enumerate(ordered):
+        plain[f"_band{i}"] = F.coalesce(clean & (d >= f32(rule.band_low)) & (d <= f32(rule.band_high)), F.lit(False))
+        plain[f"_rel{i}"] = F.coalesce(
+            clean & (d >= f32(rule.leaving_distance)) & (speed >= f32(rule.ball_speed)), F.lit(False)
+        )
+    rows = rows.withColumns(plain)
+    level2 = {}
+    if radius is not None:
+        level2["_full"] = F.sum(F.col("_cand").cast("int")).over(_range(-(m - 1), 0)) == m
+    for i, rule in enumerate(ordered):
+        k = max(1, int(rule.lookahead))
+        level2[f"_r{i}"] = F.min(F.when(F.col(f"_rel{i}"), F.col("frame_id"))).over(_range(1, k))
+        level2[f"_b{i}"] = F.min(F.when(F.col(f"_band{i}"), F.col("frame_id"))).over(_range(1, k))
+        level2[f"_g{i}"] = F.min(F.when(~F.col("_link"), F.col("frame_id"))).over(_range(1, k))
+    if level2:
+        rows = rows.withColumns(level2)
+    label = None
+    for i, rule in enumerate(ordered):
+        starts = (
+            F.col(f"_band{i}")
+            & F.col(f"_r{i}").isNotNull()
+            & (F.col(f"_g{i}").isNull() | (F.col(f"_r{i}") < F.col(f"_g{i}")))
+            & (F.col(f"_b{i}").isNull() | (F.col(f"_b{i}") >= F.col(f"_r{i}")))
+        )
+        label = F.when(starts, F.lit(rule.name)) if label is None else label.when(starts, F.lit(rule.name))
+    rows = rows.withColumn("_start", label if label is not None else F.lit(None).cast("string"))
+    level3 = {}
+    if radius is not None:
+        level3[poss_out] = F.coalesce(F.max(F.col("_full").cast("int")).over(_range(0, m - 1)) == 1, F.lit(False))
+    if rules and p > 1:
+        level3["_newest"] = F.max(
+            F.when(F.col("_start").isNotNull(), F.struct(F.col("frame_id").alias("f"), F.col("_start").alias("l")))
+        ).over(_range(-(p - 1), 0))
+        level3["_last_gap"] = F.max(F.when(~F.col("_link"), F.col("frame_id"))).over(_range(-(p - 2), 0))
+    if level3:
+        rows = rows.withColumns(level3)
+    if rules and p > 1:
+        keep = F.col("_newest").isNotNull() & (
+            F.col("_last_gap").isNull() | (F.col("_newest.f") >= F.col("_last_gap"))
+        )
+        rows = rows.withColumn(event_out, F.when(keep, F.col("_newest.l")))
+    else:
+        rows = rows.withColumn(event_out, F.col("_start"))
+    return rows
+
+
 def halo_frames(min_frames: int, rules: list[EventRule], label_frames: int) -> int:
     look = max([max(1, int(r.lookahead)) for r in rules] or [1])
     return max(int(min_frames), look, int(label_frames)) + 2

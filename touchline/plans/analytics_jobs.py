@@ -134,9 +134,8 @@ def persisted_events_shipped_rule(spark: SparkSession, folder: str, label_frames
     t = _keyed(curated(spark, folder)).select(*seq.TRACK, "frame_id", "player_ball_distance", "ball_speed")
     halo = seq.halo_frames(1, rules, label_frames)
     rows = seq.co_locate_chunks(seq.with_chunks(t, "frame_id", CHUNK, halo))
-    rows = seq.mark_links(rows)
-    rows = seq.release_starts(rows, rules, "player_ball_distance", "ball_speed", "_start")
-    rows = seq.persist_labels(rows, label_frames, "_start", "_label")
+    rows = seq.label_tracks(rows, "player_ball_distance", "ball_speed", None, 1, rules, label_frames,
+                            event_out="_label")
     return rows.where(F.col("_own") & F.col("_label").isNotNull()).select(
         "opta_match_id", "period", "team", "player_key", "frame_id", F.col("_label").alias("event_type")
     )

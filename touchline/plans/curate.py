@@ -71,12 +71,9 @@ def player_rows(
     if windows:
         rows = rows.withColumn("player_key", player_key(F.col("player_id"), F.col("opta_player_id"), F.col("_number")))
         rows = rows.withColumn("_ball_speed", F.col("_bspeed").cast("float"))
-        rows = seq.mark_links(rows)
-        if options.switches.possession:
-            rows = seq.possession_flags(rows, "_dist", options.possession_radius, options.possession_min_frames, "_poss")
-        if options.switches.events:
-            rows = seq.release_starts(rows, rules, "_dist", "_ball_speed", "_start")
-            rows = seq.persist_labels(rows, options.event_label_frames, "_start", "_event")
+        radius = options.possession_radius if options.switches.possession else None
+        rows = seq.label_tracks(rows, "_dist", "_ball_speed", radius, options.possession_min_frames, rules,
+                                options.event_label_frames, "_poss", "_event")
         rows = rows.where(F.col("_own"))
     return rows
 
