@@ -1,7 +1,7 @@
 """Parameters of curation and analysis, held in frozen dataclasses.
 
 Defaults are the library's standard settings; the helpers at the bottom build the
-rule sets used by the curated table (``test_rules``) and the production label
+rule sets used by the curated table (``standard_rules``) and the production label
 (``shipped_rule``).
 """
 
@@ -126,7 +126,7 @@ class CurationOptions:
         return replace(self, **changes)
 
 
-def test_rules() -> tuple[EventRule, ...]:
+def standard_rules() -> tuple[EventRule, ...]:
     """Pass and shot rules of the standard curated table."""
     return (
         EventRule("pass", lookahead=5, leaving_distance=1.2, ball_speed=5.2),
@@ -150,7 +150,7 @@ def shipped_rule() -> tuple[EventRule, ...]:
 
 def standard_options() -> CurationOptions:
     """The standard curated table: denormalized, every derived column, pass and shot rules."""
-    return CurationOptions(event_rules=test_rules())
+    return CurationOptions(event_rules=standard_rules())
 
 
 def minimal_options() -> CurationOptions:
