@@ -163,3 +163,29 @@ def possession_transitions_of(t: DataFrame, chunk_frames: int = CHUNK) -> DataFr
 
 def possession_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return possession_transitions_of(curated(spark, folder))
+
+
+def _tags(spark: SparkSession, folder: str, t: DataFrame) -> DataFrame:
+    from touchline.operators.accuracy import clean_tags
+    from touchline.tables import Store
+
+    return clean_tags(Store(spark, folder).event_tags, t.select("opta_match_id").distinct())
+
+
+def event_detection_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of detected passes and shots against analysts' tags."""
+    from touchline.operators.accuracy import detection_accuracy
+
+    t = curated(spark, folder)
+    return detection_accuracy(event_log_of(t), _tags(spark, folder, t))
+
+
+def calibrate_event_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label, the leaving distance and ball speed that best reproduce the tags (F1)."""
+    from touchline.operators.accuracy import calibrate, touch_reach
+
+    t = curated(spark, folder)
+    rows = _keyed(t).select(*seq.TRACK, "frame_id", "player_ball_distance", "ball_speed")
+    rows = seq.co_locate_chunks(seq.with_chunks(rows, "frame_id", CHUNK, 7))
+    reach = touch_reach(rows, "player_ball_distance", "ball_speed", 5, 0.2)
+    return calibrate(reach, _tags(spark, folder, t))
