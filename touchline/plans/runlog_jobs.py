@@ -46,3 +46,12 @@ GROUP BY run_id, task_scope
 
 def query_run_log(spark: SparkSession, folder: str, sql: str = DEFAULT_LOG_SQL) -> DataFrame:
     return run_sql(spark, read_run_log(spark, f"{folder.rstrip('/')}/run_log.parquet"), sql)
+
+
+def run_log_stream_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-task statistics kept by a checkpointed stream over the log table's files."""
+    from touchline.plans.curation_jobs import output_root
+    from touchline.streaming.runlog_stream import stream_task_stats
+
+    root = f"{output_root(spark, folder)}/run_log_stream"
+    return stream_task_stats(spark, folder.rstrip("/"), "run_log.parquet", f"{root}/stats", f"{root}/checkpoint")
