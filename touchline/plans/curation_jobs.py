@@ -103,3 +103,14 @@ def curate_selected_matches(spark: SparkSession, folder: str, refs: list[str] |
 def conform_curated(spark: SparkSession, folder: str) -> DataFrame:
     """A table written with all switches off, mapped onto the canonical replay layout."""
     return conform(curated(spark, folder, minimal_options()))
+
+
+def curate_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated table kept by a checkpointed stream over the frame records."""
+    from touchline.streaming.curate_stream import curate_stream as run
+
+    s = Store(spark, folder)
+    out = run(spark, folder.rstrip("/"), "tracking_frames.parquet", s.landing_files, s.match_metadata,
+              f"{output_root(spark, folder)}/stream")
+    cols = curated(spark, folder).columns
+    return out.select(*[F.col(c).cast("bigint").alias(c) if c == "opta_match_id" else F.col(c) for c in cols])
