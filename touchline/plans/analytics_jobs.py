@@ -189,3 +189,10 @@ def calibrate_event_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     rows = seq.co_locate_chunks(seq.with_chunks(rows, "frame_id", CHUNK, 7))
     reach = touch_reach(rows, "player_ball_distance", "ball_speed", 5, 0.2)
     return calibrate(reach, _tags(spark, folder, t))
+
+
+def formation_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring formations: k-means clusters of per-bucket team shapes."""
+    from touchline.operators.formations import formation_clusters as cluster
+
+    return cluster(curated(spark, folder))
