@@ -263,12 +263,256 @@ FROM curated
 """)
 
 
+PLAYER_KEY_SQL = "COALESCE(player_id, CAST(opta_player_id AS VARCHAR), CAST(player_number AS VARCHAR), '__unknown_player__')"
+
+CANDIDATES_SQL = r"""
+WITH named AS (
+  SELECT path, length, regexp_extract(path, '[^/]*$') AS file_name FROM landing_files
+  WHERE regexp_extract(path, '^(.*/)', 1) = '/landing/tracking/2025-26/'
+)
+SELECT path, CAST(regexp_extract(file_name, '^(g?)([0-9]+)\.(parquet|jsonl|ndjson)$', 2) AS BIGINT) AS opta_match_id,
+  file_name, regexp_extract(file_name, '^(g?)([0-9]+)\.(parquet|jsonl|ndjson)$', 3) AS format,
+  starts_with(file_name, 'g') AS has_g_prefix, length
+FROM named WHERE regexp_matches(file_name, '^g?[0-9]+\.(parquet|jsonl|ndjson)$')
+"""
+
+AUDIT_SQL = r"""
+WITH c AS (""" + CANDIDATES_SQL + r"""), l AS (SELECT * FROM landing_files),
+counts AS (SELECT source_path, count(*) AS n FROM tracking_frames GROUP BY source_path),
+v AS (
+  SELECT c.path, c.opta_match_id, c.length,
+    COALESCE(c.length >= 12 AND hex(l.head_bytes) = '50415231' AND octet_length(l.tail_bytes) = 8
+      AND right(hex(l.tail_bytes), 8) = '50415231'
+      AND CASE WHEN octet_length(l.tail_bytes) = 8 THEN
+        (('0x' || substr(hex(l.tail_bytes), 1, 2))::BIGINT + 256 * ('0x' || substr(hex(l.tail_bytes), 3, 2))::BIGINT
+         + 65536 * ('0x' || substr(hex(l.tail_bytes), 5, 2))::BIGINT
+         + 16777216 * ('0x' || substr(hex(l.tail_bytes), 7, 2))::BIGINT) <= c.length - 12 END, false) AS is_valid
+  FROM c JOIN l ON c.path = l.path WHERE c.format = 'parquet'
+)
+SELECT v.path, v.opta_match_id, v.length, v.is_valid,
+  CASE WHEN v.is_valid THEN COALESCE(counts.n, 0) END AS row_count
+FROM v LEFT JOIN counts ON counts.source_path = v.path
+"""
+
+FRAME_QUALITY_SQL = r"""
+WITH d AS (SELECT source_path, period, frameIdx, count(*) AS copies FROM (SELECT DISTINCT * FROM tracking_frames) GROUP BY ALL),
+f AS (
+  SELECT source_path, period, frameIdx, count(*) AS distinct_records FROM (SELECT DISTINCT * FROM tracking_frames)
+  GROUP BY source_path, period, frameIdx
+),
+per_period AS (
+  SELECT source_path, period, max(frameIdx) - min(frameIdx) + 1 - count(*) AS missing,
+    count(*) FILTER (WHERE distinct_records >= 2) AS clashes, count(*) AS frames
+  FROM f GROUP BY source_path, period
+),
+rec AS (
+  SELECT source_path,
+    count(*) AS records,
+    sum(CASE WHEN ball.xyz IS NULL OR len(ball.xyz) < 2 THEN 1 ELSE 0 END) AS null_ball,
+    sum((CASE WHEN homePlayers IS NULL OR len(homePlayers) = 0 THEN 1 ELSE 0 END)
+      + (CASE WHEN awayPlayers IS NULL OR len(awayPlayers) = 0 THEN 1 ELSE 0 END)) AS empty_sides,
+    sum(COALESCE(len(list_filter(homePlayers, lambda p: p IS NULL OR p.optaId IS NULL OR NOT regexp_matches(p.optaId, '^[0-9]+$'))), 0)
+      + COALESCE(len(list_filter(awayPlayers, lambda p: p IS NULL OR p.optaId IS NULL OR NOT regexp_matches(p.optaId, '^[0-9]+$'))), 0)) AS bad_player_ids,
+    sum(COALESCE(len(list_filter(homePlayers, lambda p: p IS NULL OR p.xyz IS NULL OR len(p.xyz) < 2)), 0)
+      + COALESCE(len(list_filter(awayPlayers, lambda p: p IS NULL OR p.xyz IS NULL OR len(p.xyz) < 2)), 0)) AS bad_positions
+  FROM tracking_frames GROUP BY source_path
+),
+dist AS (SELECT source_path, count(*) AS distinct_records FROM (SELECT DISTINCT * FROM tracking_frames) GROUP BY source_path)
+SELECT rec.source_path, rec.records, rec.records - dist.distinct_records AS repeated_records,
+  p.frames AS distinct_frames, p.missing AS missing_frames, p.clashes AS repeated_frame_ids,
+  rec.null_ball, rec.empty_sides, rec.bad_player_ids, rec.bad_positions
+FROM rec JOIN dist USING (source_path)
+JOIN (SELECT source_path, sum(frames) AS frames, sum(missing) AS missing, sum(clashes) AS clashes FROM per_period GROUP BY 1) p
+USING (source_path)
+"""
+
+RUN_LOG_LISTING_SQL = """
+SELECT logged_at_utc, run_id, run_mode, opta_match_id, task_scope, task, duration_seconds, duration_text, rows, status,
+  source_status, file_path, source_file_path, output_file_path, batch_index, match_count, match_ids_csv, teams, save
+FROM run_log ORDER BY CAST(logged_at_utc AS TIMESTAMPTZ), COALESCE(opta_match_id, -1), task
+"""
+
+TASK_DURATION_STATS_SQL = """
+SELECT task, count(*) AS executions, round(avg(duration_seconds), 4) AS avg_seconds,
+  round(max(duration_seconds), 4) AS max_seconds
+FROM run_log GROUP BY task
+"""
+
+MATCH_DURATION_TOTALS_SQL = """
+SELECT opta_match_id, round(sum(duration_seconds), 4) AS total_seconds
+FROM run_log WHERE task_scope = 'match' AND task <> 'match_total' GROUP BY opta_match_id
+"""
+
+SLOWEST_TASKS_SQL = """
+SELECT opta_match_id, task, duration_seconds, rows, file_path FROM run_log
+WHERE opta_match_id = 2599417 ORDER BY duration_seconds DESC
+"""
+
+RUN_COMPLETION_SQL = """
+WITH pm AS (
+  SELECT run_id, opta_match_id, bool_or(task = 'resolve_tracking_source') AS s, bool_or(task = 'match_total') AS f
+  FROM run_log WHERE opta_match_id IS NOT NULL GROUP BY run_id, opta_match_id
+), pr AS (
+  SELECT run_id, count(*) FILTER (WHERE s) AS started, count(*) FILTER (WHERE f) AS finished,
+    count(*) FILTER (WHERE s AND NOT f) AS unfinished FROM pm GROUP BY run_id
+), runs AS (
+  SELECT run_id, max(run_mode) AS run_mode, min(CAST(logged_at_utc AS TIMESTAMPTZ)) AS started_at,
+    max(CAST(logged_at_utc AS TIMESTAMPTZ)) AS last_logged_at, bool_or(task = 'multi_match_total') AS has_total
+  FROM run_log GROUP BY run_id
+)
+SELECT runs.run_id, run_mode, started_at, last_logged_at, COALESCE(started, 0) AS matches_started,
+  COALESCE(finished, 0) AS matches_finished,
+  has_total OR (run_mode = 'single_match' AND COALESCE(unfinished, 0) = 0) AS completed
+FROM runs LEFT JOIN pr USING (run_id)
+"""
+
+MATCH_PROCESSING_HISTORY_SQL = """
+WITH m AS (SELECT *, CAST(logged_at_utc AS TIMESTAMPTZ) AS ts FROM run_log WHERE task_scope = 'match' AND opta_match_id IS NOT NULL),
+tot AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY opta_match_id ORDER BY ts DESC, run_id DESC) AS rn
+        FROM m WHERE task = 'match_total') WHERE rn = 1),
+src AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY opta_match_id ORDER BY ts DESC, run_id DESC) AS rn
+        FROM m WHERE task = 'resolve_tracking_source') WHERE rn = 1),
+runs AS (SELECT opta_match_id, count(DISTINCT run_id) AS runs FROM m GROUP BY opta_match_id)
+SELECT runs.opta_match_id, runs.runs, tot.run_id AS last_run_id, tot.rows AS last_rows, src.source_status AS last_source_status
+FROM runs LEFT JOIN tot USING (opta_match_id) LEFT JOIN src USING (opta_match_id)
+"""
+
+CENTROID_DISTANCE_SQL = _over_curated("""
+SELECT opta_match_id, max(fixture) AS fixture, max(match_date) AS match_date, period, frame_id,
+  sqrt(power(avg(player_x) FILTER (WHERE team = 'home') - avg(player_x) FILTER (WHERE team = 'away'), 2)
+     + power(avg(player_y) FILTER (WHERE team = 'home') - avg(player_y) FILTER (WHERE team = 'away'), 2)) AS centroid_distance_m
+FROM curated GROUP BY opta_match_id, period, frame_id
+HAVING avg(player_x) FILTER (WHERE team = 'home') IS NOT NULL AND avg(player_y) FILTER (WHERE team = 'home') IS NOT NULL
+   AND avg(player_x) FILTER (WHERE team = 'away') IS NOT NULL AND avg(player_y) FILTER (WHERE team = 'away') IS NOT NULL
+""")
+
+OFF_BALL_SUPPORT_SQL = _over_curated("""
+, pt AS (SELECT opta_match_id, period, frame_id, max(CASE WHEN last_touch IN ('home', 'away') THEN last_touch END) AS side
+         FROM curated GROUP BY ALL)
+SELECT c.opta_match_id, max(fixture) AS fixture, max(match_date) AS match_date, c.team, player_name, player_position,
+  count(*) AS off_ball_frames, avg(player_speed) AS avg_off_ball_speed_mps, avg(player_ball_distance) AS avg_distance_to_ball_m,
+  avg(abs(player_y - ball_y)) AS avg_lane_offset_m,
+  count(*) FILTER (WHERE abs(player_y - ball_y) <= 8) AS same_lane_frames,
+  count(*) FILTER (WHERE abs(player_y - ball_y) > 8 AND abs(player_y - ball_y) <= 18) AS adjacent_lane_frames
+FROM curated c JOIN pt ON c.opta_match_id = pt.opta_match_id AND c.period = pt.period AND c.frame_id = pt.frame_id
+WHERE c.team = pt.side AND NOT c.has_ball_possession AND c.player_name IS NOT NULL
+GROUP BY c.opta_match_id, c.team, player_name, player_position
+""")
+
+PITCH_CONTROL_SQL = _over_curated("""
+, frames AS (SELECT opta_match_id, period, frame_id, max(fixture) AS fixture, max(match_date) AS match_date,
+    max(pitch_length) AS L, max(pitch_width) AS W FROM curated GROUP BY ALL),
+grid AS (SELECT fx, fy FROM (VALUES (-0.4), (-0.2), (0.0), (0.2), (0.4)) a(fx), (VALUES (-0.3), (0.0), (0.3)) b(fy)),
+pts AS (SELECT f.*, fx, fy, fx * CAST(L AS DOUBLE) / 2 AS px, fy * CAST(W AS DOUBLE) / 2 AS py FROM frames f, grid),
+d AS (
+  SELECT p.opta_match_id, p.period, p.frame_id, p.fx, p.fy,
+    min(sqrt(power(CAST(c.player_x AS DOUBLE) - p.px, 2) + power(CAST(c.player_y AS DOUBLE) - p.py, 2))) FILTER (WHERE c.team = 'home') AS h,
+    min(sqrt(power(CAST(c.player_x AS DOUBLE) - p.px, 2) + power(CAST(c.player_y AS DOUBLE) - p.py, 2))) FILTER (WHERE c.team = 'away') AS a
+  FROM pts p JOIN curated c ON c.opta_match_id = p.opta_match_id AND c.period = p.period AND c.frame_id = p.frame_id
+   AND c.player_x IS NOT NULL AND c.player_y IS NOT NULL
+  GROUP BY ALL
+)
+SELECT f.opta_match_id, f.fixture, f.match_date, f.period, f.frame_id,
+  COALESCE(count(*) FILTER (WHERE h < a), 0) AS home_controlled_cells,
+  COALESCE(count(*) FILTER (WHERE a < h), 0) AS away_controlled_cells,
+  avg(h - a) AS avg_home_advantage_m
+FROM frames f LEFT JOIN d ON d.opta_match_id = f.opta_match_id AND d.period = f.period AND d.frame_id = f.frame_id
+GROUP BY f.opta_match_id, f.fixture, f.match_date, f.period, f.frame_id
+""")
+
+OVERLOAD_COUNTERPRESS_SQL = _over_curated("""
+, g AS (
+  SELECT opta_match_id, period, frame_id, team, max(fixture) AS fixture, max(match_date) AS match_date,
+    max(last_touch) AS last,
+    count(*) FILTER (WHERE player_ball_distance <= 10) AS near,
+    count(*) FILTER (WHERE player_ball_distance > 10 AND player_ball_distance <= 25) AS ring,
+    CAST(max(player_x) - min(player_x) AS FLOAT) AS width, CAST(max(player_y) - min(player_y) AS FLOAT) AS depth,
+    avg(player_speed) AS speed
+  FROM curated GROUP BY opta_match_id, period, frame_id, team
+)
+SELECT p.opta_match_id, p.fixture, p.match_date, p.period, p.frame_id, p.team AS possession_team,
+  p.near AS support_near_ball, p.ring AS support_second_ring, d.near AS counterpress_near_ball, d.ring AS defending_second_ring,
+  p.near - d.near AS overload_delta_10m, p.width AS possession_team_width_m, p.depth AS possession_team_depth_m,
+  d.width AS defending_team_width_m, d.depth AS defending_team_depth_m,
+  p.speed AS possession_avg_speed_mps, d.speed AS defending_avg_speed_mps
+FROM g p JOIN g d ON p.opta_match_id = d.opta_match_id AND p.period = d.period AND p.frame_id = d.frame_id AND p.team <> d.team
+WHERE p.team = p.last
+""")
+
+NEAREST_PLAYER_SQL = _over_curated(f"""
+SELECT opta_match_id, period, frame_id, team, player_key, player_name, distance_m FROM (
+  SELECT *, {PLAYER_KEY_SQL} AS player_key, player_ball_distance AS distance_m,
+    row_number() OVER (PARTITION BY opta_match_id, period, frame_id
+                       ORDER BY player_ball_distance, team NULLS LAST, player_number NULLS LAST, player_id NULLS LAST) AS rn
+  FROM curated WHERE player_ball_distance IS NOT NULL
+) WHERE rn = 1
+""")
+
+PHYSICAL_REPORT_SQL = _over_curated(f"""
+SELECT opta_match_id, team, {PLAYER_KEY_SQL} AS player_key, player_speed_band, count(*) AS frames,
+  sum(CAST(player_speed AS DOUBLE) * 0.04) AS distance_m
+FROM curated GROUP BY ALL
+""")
+
+ZONE_TIME_BY_PLAYER_SQL = _over_curated(f"""
+SELECT opta_match_id, team, {PLAYER_KEY_SQL} AS player_key, pitch_zone, count(*) AS frames, CAST(count(*) * 0.04 AS DOUBLE) AS seconds
+FROM curated GROUP BY ALL
+""")
+
+POSSESSION_SHARE_BY_BUCKET_SQL = _over_curated("""
+, f AS (SELECT opta_match_id, period, frame_id, max(frame_bucket) AS frame_bucket, bool_or(live) AS live,
+          max(CASE WHEN last_touch IN ('home', 'away') THEN last_touch END) AS side FROM curated GROUP BY ALL)
+SELECT opta_match_id, period, frame_bucket, count(*) FILTER (WHERE live) AS live_frames,
+  count(*) FILTER (WHERE live AND side = 'home') AS home_frames, count(*) FILTER (WHERE live AND side = 'away') AS away_frames,
+  CASE WHEN count(*) FILTER (WHERE live AND side IN ('home', 'away')) > 0
+       THEN count(*) FILTER (WHERE live AND side = 'home') / count(*) FILTER (WHERE live AND side IN ('home', 'away')) END AS home_share
+FROM f GROUP BY opta_match_id, period, frame_bucket
+""")
+
+POSSESSION_SPELLS_SQL = _over_curated(f"""
+, p AS (SELECT opta_match_id, period, team, {PLAYER_KEY_SQL} AS player_key, frame_id FROM curated WHERE has_ball_possession),
+g AS (SELECT *, frame_id - row_number() OVER (PARTITION BY opta_match_id, period, team, player_key ORDER BY frame_id) AS grp FROM p)
+SELECT opta_match_id, period, team, player_key, min(frame_id) AS start_frame, max(frame_id) AS end_frame, count(*) AS frames
+FROM g GROUP BY opta_match_id, period, team, player_key, grp
+""")
+
+MATCH_SUMMARY_SQL = _over_curated(f"""
+, p AS (SELECT opta_match_id, period, team, {PLAYER_KEY_SQL} AS player_key, frame_id FROM curated WHERE has_ball_possession),
+g AS (SELECT *, frame_id - row_number() OVER (PARTITION BY opta_match_id, period, team, player_key ORDER BY frame_id) AS grp FROM p),
+spells AS (SELECT opta_match_id, count(DISTINCT (period, team, player_key, grp)) AS spells FROM g GROUP BY 1)
+SELECT c.opta_match_id, max(fixture) AS fixture, max(match_date) AS match_date,
+  count(DISTINCT (period, frame_id)) AS frames, count(*) AS player_rows, count(DISTINCT opta_player_id) AS players,
+  COALESCE(max(s.spells), 0) AS spells,
+  count(*) FILTER (WHERE event_type = 'pass') AS passes, count(*) FILTER (WHERE event_type = 'shot') AS shots
+FROM curated c LEFT JOIN spells s USING (opta_match_id) GROUP BY c.opta_match_id
+""")
+
+EVENT_COUNTS_BY_PLAYER_SQL = _over_curated(f"""
+SELECT opta_match_id, team, {PLAYER_KEY_SQL} AS player_key, event_type, max(player_name) AS player_name, count(*) AS events
+FROM curated WHERE event_type IS NOT NULL GROUP BY opta_match_id, team, player_key, event_type
+""")
+
+PRESSURE_ON_CARRIER_SQL = _over_curated(f"""
+, placed AS (SELECT * FROM curated WHERE player_x IS NOT NULL AND player_y IS NOT NULL),
+car AS (SELECT row_number() OVER () AS cid, * FROM placed WHERE has_ball_possession)
+SELECT any_value(car.opta_match_id) AS opta_match_id, any_value(car.period) AS period, any_value(car.team) AS team,
+  any_value({PLAYER_KEY_SQL.replace('player_id', 'car.player_id').replace('opta_car.player_id', 'car.opta_player_id').replace('player_number', 'car.player_number')}) AS player_key,
+  any_value(car.frame_id) AS frame_id,
+  min(sqrt(power(CAST(o.player_x AS DOUBLE) - CAST(car.player_x AS DOUBLE), 2) + power(CAST(o.player_y AS DOUBLE) - CAST(car.player_y AS DOUBLE), 2))) AS nearest_opponent_m,
+  count(o.player_x) FILTER (WHERE sqrt(power(CAST(o.player_x AS DOUBLE) - CAST(car.player_x AS DOUBLE), 2) + power(CAST(o.player_y AS DOUBLE) - CAST(car.player_y AS DOUBLE), 2)) <= 5) AS opponents_within_5m
+FROM car LEFT JOIN placed o ON o.opta_match_id = car.opta_match_id AND o.period = car.period AND o.frame_id = car.frame_id AND o.team <> car.team
+GROUP BY car.cid
+""")
+
 def all_oracles() -> dict[str, str]:
     """Query name to reference SQL."""
-    return {
+    out = {
         "resolve_sources": CHOSEN_SOURCES_SQL,
         "match_dimension": MATCH_DIMENSION_SQL,
         "build_roster": ROSTER_SQL,
+        "discover_matches": CANDIDATES_SQL,
+        "audit_landing_files": AUDIT_SQL,
+        "frame_quality_report": FRAME_QUALITY_SQL,
         "curate_frames": CURATED_SQL,
         "curate_frames_minimal": CURATE_FRAMES_MINIMAL_SQL,
         "dataset_coverage": DATASET_COVERAGE_SQL,
@@ -278,4 +522,23 @@ def all_oracles() -> dict[str, str]:
         "player_support": PLAYER_SUPPORT_SQL,
         "ball_zone_occupancy": BALL_ZONE_OCCUPANCY_SQL,
         "event_log": EVENT_LOG_SQL,
+        "centroid_distance": CENTROID_DISTANCE_SQL,
+        "off_ball_support": OFF_BALL_SUPPORT_SQL,
+        "pitch_control": PITCH_CONTROL_SQL,
+        "overload_counterpress": OVERLOAD_COUNTERPRESS_SQL,
+        "nearest_player": NEAREST_PLAYER_SQL,
+        "physical_report": PHYSICAL_REPORT_SQL,
+        "zone_time_by_player": ZONE_TIME_BY_PLAYER_SQL,
+        "possession_share_by_bucket": POSSESSION_SHARE_BY_BUCKET_SQL,
+        "possession_spells": POSSESSION_SPELLS_SQL,
+        "match_summary": MATCH_SUMMARY_SQL,
+        "event_counts_by_player": EVENT_COUNTS_BY_PLAYER_SQL,
+        "pressure_on_carrier": PRESSURE_ON_CARRIER_SQL,
+        "run_log_listing": RUN_LOG_LISTING_SQL,
+        "task_duration_stats": TASK_DURATION_STATS_SQL,
+        "match_duration_totals": MATCH_DURATION_TOTALS_SQL,
+        "slowest_tasks": SLOWEST_TASKS_SQL,
+        "run_completion": RUN_COMPLETION_SQL,
+        "match_processing_history": MATCH_PROCESSING_HISTORY_SQL,
     }
+    return out
