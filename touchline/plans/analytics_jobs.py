@@ -196,3 +196,15 @@ def formation_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from touchline.operators.formations import formation_clusters as cluster
 
     return cluster(curated(spark, folder))
+
+
+def event_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality of a release-type classifier trained on analysts' tags."""
+    from touchline.operators.classifier import LOOKAHEAD, label_candidates, release_candidates, train_and_evaluate
+
+    t = curated(spark, folder)
+    rows = _keyed(t).select(*seq.TRACK, "frame_id", "player_ball_distance", "ball_speed", "ball_x", "ball_y", "ball_z",
+                            "pitch_length", "player_speed")
+    rows = seq.co_locate_chunks(seq.with_chunks(rows, "frame_id", CHUNK, LOOKAHEAD + 2))
+    cands = release_candidates(rows)
+    return train_and_evaluate(label_candidates(cands, _tags(spark, folder, t)))
