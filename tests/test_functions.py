@@ -1,5 +1,7 @@
 """Zones, bands, splits, ids, landing-file checks and batch packing on rows built here."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,8 +87,28 @@ def test_source_choice_prefers_plain_name_and_valid_parquet(spark):
     }
 
 
+def _walk(sizes, target):
+    batch, used, members, out = 0, 0, 0, []
+    for size in sizes:
+        if batch == 0 or (members > 0 and used + size > target):
+            batch, used, members = batch + 1, 0, 0
+        used += size
+        members += 1
+        out.append(batch)
+    return out
+
+
 def test_next_fit_batches(spark):
-    sizes = spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate([200, 200, 200, 400, 100, 200])],
-                                  "opta_match_id bigint, size_mb double")
+    sizes = spark.createDataFrame([(i + 1, s * 1_000_000) for i, s in enumerate([200, 200, 200, 400, 100, 200])],
+                                  "opta_match_id bigint, bytes bigint")
     got = [r[0] for r in plan_batches(sizes, 300).orderBy("opta_match_id").select("batch_index").collect()]
     assert got == [1, 2, 3, 4, 5, 5]
+
+
+def test_next_fit_matches_sequential_walk(spark):
+    rng = random.Random(9)
+    sizes = [rng.choice([0, 10, 50, 120, 299, 300, 301, 650]) * 1_000_000 + rng.randint(0, 999) for _ in range(75)]
+    ids = sorted(rng.sample(range(1_000_000, 9_999_999), len(sizes)))
+    df = spark.createDataFrame(list(zip(ids, sizes)), "opta_match_id bigint, bytes bigint")
+    got = [r[0] for r in plan_batches(df, 300).orderBy("opta_match_id").select("batch_index").collect()]
+    assert got == _walk(sizes, 300_000_000)
