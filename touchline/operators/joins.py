@@ -11,7 +11,12 @@ def sized_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
 
     Dimensions here have one row per match or per rostered player, so they grow with the
     number of matches; above the bound the join falls back to a shuffled join, where
-    adaptive execution can still split a skewed key.
+    adaptive execution can still split a skewed key. A small dimension stays cached after
+    its count, so the broadcast reuses the rows just counted.
     """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    counted = dim.cache()
+    n = counted.count()
+    if n <= max_rows:
+        return F.broadcast(counted)
+    counted.unpersist()
+    return dim

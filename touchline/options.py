@@ -115,7 +115,7 @@ class CurationOptions:
     teams: tuple[str, ...] = ("home", "away")
     # Frames per work unit of the track windows; a long feed is split into
     # chunks of this many frames so no single task holds a whole track.
-    frames_per_chunk: int = 7500
+    frames_per_chunk: int = 2500
     # Dimensions at most this many rows are broadcast; larger ones are shuffled.
     max_broadcast_rows: int = 2_000_000
 
