@@ -359,6 +359,34 @@ def match_summary(t: DataFrame, spells: DataFrame, events: DataFrame) -> DataFra
     )
 
 
+def match_summary_flags(t: DataFrame) -> DataFrame:
+    """Match summary from a curated table that carries ``_spell_start`` flags.
+
+    One aggregation per match counts rows, spells and events; distinct frames and players
+    come from their own partial aggregations.
+    """
+    base = t.groupBy("opta_match_id").agg(
+        *_label_cols(),
+        F.count(F.lit(1)).alias("player_rows"),
+        F.count_if(F.col("_spell_start")).alias("spells"),
+        F.count_if(F.col("event_type") == "pass").alias("passes"),
+        F.count_if(F.col("event_type") == "shot").alias("shots"),
+    )
+    frames = t.select("opta_match_id", "period", "frame_id").distinct().groupBy("opta_match_id").agg(
+        F.count(F.lit(1)).alias("frames"))
+    players = (t.where(F.col("opta_player_id").isNotNull()).select("opta_match_id", "opta_player_id").distinct()
+               .groupBy("opta_match_id").agg(F.count(F.lit(1)).alias("players")))
+    out = base.join(frames, "opta_match_id", "left").join(players, "opta_match_id", "left")
+    return out.select(
+        "opta_match_id", "fixture", "match_date",
+        F.coalesce("frames", F.lit(0)).cast("bigint").alias("frames"), "player_rows",
+        F.coalesce("players", F.lit(0)).cast("bigint").alias("players"),
+        F.col("spells").cast("bigint").alias("spells"),
+        F.col("passes").cast("bigint").alias("passes"),
+        F.col("shots").cast("bigint").alias("shots"),
+    )
+
+
 def event_counts_by_player(t: DataFrame) -> DataFrame:
     """Detected events per player, event type and match, with the player's rostered name."""
     ev = with_player_key(t.where(F.col("event_type").isNotNull()))

@@ -205,6 +205,19 @@ def label_tracks(
     return rows
 
 
+def mark_run_bounds(rows: DataFrame, flag: str, start_out: str, end_out: str) -> DataFrame:
+    """First and last rows of runs of consecutive flagged frames, in one more window level."""
+    f = F.col(flag).cast("int")
+    rows = rows.withColumns({
+        "_prev_flag": F.max(f).over(_range(-1, -1)),
+        "_next_flag": F.max(f).over(_range(1, 1)),
+    })
+    return rows.withColumns({
+        start_out: F.col(flag) & (F.coalesce(F.col("_prev_flag"), F.lit(0)) == 0),
+        end_out: F.col(flag) & (F.coalesce(F.col("_next_flag"), F.lit(0)) == 0),
+    })
+
+
 def halo_frames(min_frames: int, rules: list[EventRule], label_frames: int) -> int:
     look = max([max(1, int(r.lookahead)) for r in rules] or [1])
     return max(int(min_frames), look, int(label_frames)) + 2

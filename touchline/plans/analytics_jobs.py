@@ -115,7 +115,7 @@ def event_counts_by_player(spark: SparkSession, folder: str) -> DataFrame:
 
 def possession_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Every possession spell: start, end and length per track."""
-    return possession_spells_of(curated(spark, folder))
+    return spells_from_bounds(curated_with_bounds(spark, folder))
 
 
 def event_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +123,26 @@ def event_log(spark: SparkSession, folder: str) -> DataFrame:
     return event_log_of(curated(spark, folder))
 
 
+def curated_with_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated table plus spell boundary flags and chunk, from the same window pass."""
+    from touchline.plans.curate import curate
+    from touchline.plans.curation_jobs import LAYOUT, landing_tables
+
+    return curate(landing_tables(spark, folder), standard_options(), LAYOUT,
+                  keep=("_spell_start", "_spell_end", "_chunk"))
+
+
+def spells_from_bounds(t: DataFrame) -> DataFrame:
+    """Spells from the boundary rows marked during curation (only those rows are shuffled)."""
+    bounds = _keyed(t.where(F.col("_spell_start") | F.col("_spell_end"))).select(
+        *seq.TRACK, "_chunk", "frame_id", F.col("_spell_start").alias("_is_start"), F.col("_spell_end").alias("_is_end"))
+    return seq.runs_from_bounds(bounds).select(
+        "opta_match_id", "period", "team", "player_key", "start_frame", "end_frame", "frames")
+
+
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
-    t = curated(spark, folder)
-    return A.match_summary(t, possession_spells_of(t), event_log_of(t))
+    """Per match: frames, rows, players, spells, passes and shots in one pass over the curated rows."""
+    return A.match_summary_flags(curated_with_bounds(spark, folder))
 
 
 def persisted_events_shipped_rule(spark: SparkSession, folder: str, label_frames: int = 5) -> DataFrame:

@@ -52,8 +52,13 @@ def player_rows(
     options: CurationOptions,
     sources: DataFrame,
     teams=("home", "away"),
+    spell_bounds: bool = False,
 ) -> DataFrame:
-    """Player rows of the chosen sources with source doubles, track key and track labels."""
+    """Player rows of the chosen sources with source doubles, track key and track labels.
+
+    With ``spell_bounds`` the same window pass also marks the first and last row of each
+    possession spell (``_spell_start``, ``_spell_end``) and the rows keep their ``_chunk``.
+    """
     teams = check_teams(teams)
     records = chosen_frames(tables.frames, sources, teams, options.max_broadcast_rows)
     windows = _needs_windows(options)
@@ -74,6 +79,8 @@ def player_rows(
         radius = options.possession_radius if options.switches.possession else None
         rows = seq.label_tracks(rows, "_dist", "_ball_speed", radius, options.possession_min_frames, rules,
                                 options.event_label_frames, "_poss", "_event")
+        if spell_bounds and radius is not None:
+            rows = seq.mark_run_bounds(rows, "_poss", "_spell_start", "_spell_end")
         rows = rows.where(F.col("_own"))
     return rows
 
@@ -138,13 +145,19 @@ def curate(
     layout: LandingLayout = LandingLayout(),
     teams=("home", "away"),
     sources: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The curated fact table of every match with a chosen source (or of ``sources``)."""
+    """The curated fact table of every match with a chosen source (or of ``sources``).
+
+    ``keep`` names work columns to carry after the table's own columns; asking for
+    ``_spell_start``/``_spell_end`` adds the spell boundary flags to the window pass.
+    """
     if sources is None:
         sources = sources_for(tables, layout)
-    rows = player_rows(tables, options, sources, teams)
+    bounds = "_spell_start" in keep or "_spell_end" in keep
+    rows = player_rows(tables, options, sources, teams, spell_bounds=bounds)
     rows = attach_dimensions(rows, tables, options)
-    return rows.select(*output_columns(options))
+    return rows.select(*output_columns(options), *[F.col(k) for k in keep])
 
 
 WAREHOUSE_KEYS = ("opta_match_id", "period", "team", "frame_bucket", "pitch_zone", "ball_zone", "frame_id", "player_id")
