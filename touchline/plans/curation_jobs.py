@@ -111,6 +111,6 @@ def curate_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     s = Store(spark, folder)
     out = run(spark, folder.rstrip("/"), "tracking_frames.parquet", s.landing_files, s.match_metadata,
-              f"{output_root(spark, folder)}/stream")
+              f"{output_root(spark, folder)}/stream_chunks")
     cols = curated(spark, folder).columns
     return out.select(*[F.col(c).cast("bigint").alias(c) if c == "opta_match_id" else F.col(c) for c in cols])
