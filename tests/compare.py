@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ("tracking_frames", "match_metadata", "landing_files", "run_log", "clip_requests", "event_tags")
 
@@ -21,6 +22,8 @@ def duck(folder: str):
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

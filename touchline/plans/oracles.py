@@ -504,6 +504,114 @@ FROM car LEFT JOIN placed o ON o.opta_match_id = car.opta_match_id AND o.period
 GROUP BY car.cid
 """)
 
+_FOCUS_SQL = r"""COALESCE(CASE
+    WHEN focus_value IS NULL THEN false
+    WHEN focus_field = 'opta_player_id' THEN opta_player_id = TRY_CAST(regexp_replace(regexp_replace(focus_value, '^\s+', ''), '\s+$', '') AS BIGINT)
+    WHEN focus_field = 'player_id' THEN player_id = focus_value
+    WHEN focus_field = 'player_name' THEN lower(regexp_replace(regexp_replace(player_name, '^\s+', ''), '\s+$', ''))
+                                        = lower(regexp_replace(regexp_replace(focus_value, '^\s+', ''), '\s+$', ''))
+    ELSE false END, false)"""
+
+_SLICED_CTE = r"""
+WITH curated AS (""" + CURATED_SQL + r"""),
+sliced0 AS (
+  SELECT r.request_id, r.frame_step, r.focus_field, r.focus_value, c.*
+  FROM curated c JOIN clip_requests r ON c.opta_match_id = r.opta_match_id AND c.period = r.period
+  WHERE (CASE WHEN r.clock_start IS NOT NULL OR r.clock_end IS NOT NULL
+              THEN COALESCE((r.clock_start IS NULL OR c.game_clock >= r.clock_start)
+                            AND (r.clock_end IS NULL OR c.game_clock <= r.clock_end), false)
+              ELSE c.frame_id >= COALESCE(r.frame_start, 0)
+               AND c.frame_id <= COALESCE(r.frame_end, COALESCE(r.frame_start, 0) + r.max_frames * r.frame_step - 1) END)
+    AND (NOT r.only_live OR COALESCE(c.live, false))
+),
+sliced AS (
+  SELECT * FROM (SELECT *, dense_rank() OVER (PARTITION BY request_id ORDER BY frame_id) AS dr FROM sliced0)
+  WHERE (dr - 1) % greatest(frame_step, 1) = 0
+),
+clip AS (
+  SELECT *, COALESCE(player_id, CAST(opta_player_id AS VARCHAR), CAST(player_number AS VARCHAR), '__unknown_player__') AS player_key,
+    """ + _FOCUS_SQL + r""" AS is_focus
+  FROM sliced
+)
+"""
+
+CLIP_ROWS_SQL = _SLICED_CTE + """
+SELECT request_id, opta_match_id, period, frame_id, team, player_key, is_focus FROM clip
+"""
+
+CLIP_SUMMARY_SQL = _SLICED_CTE + """
+, g AS (
+  SELECT request_id, count(DISTINCT frame_id) AS frames,
+    (list(pitch_length ORDER BY frame_id, team NULLS FIRST, player_number NULLS FIRST, player_id NULLS FIRST)
+       FILTER (WHERE pitch_length IS NOT NULL))[1] AS pl,
+    (list(pitch_width ORDER BY frame_id, team NULLS FIRST, player_number NULLS FIRST, player_id NULLS FIRST)
+       FILTER (WHERE pitch_width IS NOT NULL))[1] AS pw,
+    list_sort(list_distinct(list(pitch_zone) FILTER (WHERE pitch_zone IS NOT NULL))) AS zones,
+    list_sort(list_distinct(list(player_name) FILTER (WHERE player_name IS NOT NULL))) AS players
+  FROM clip GROUP BY request_id
+)
+SELECT r.request_id, COALESCE(g.frames, 0) AS frames, CAST(COALESCE(g.pl, 105) AS FLOAT) AS pitch_length,
+  CAST(COALESCE(g.pw, 68) AS FLOAT) AS pitch_width, COALESCE(g.zones, []) AS zones, COALESCE(g.players, []) AS players
+FROM clip_requests r LEFT JOIN g USING (request_id)
+"""
+
+REFERENCE_PLAYER_SQL = _SLICED_CTE + """
+SELECT request_id, frame_id, team, player_key, label, distance_to_ball, has_ball_possession, is_focus FROM (
+  SELECT *, COALESCE(player_name, player_id, CAST(opta_player_id AS VARCHAR)) AS label,
+    player_ball_distance AS distance_to_ball,
+    row_number() OVER (PARTITION BY request_id, frame_id ORDER BY is_focus DESC,
+      CASE WHEN is_focus THEN 0 ELSE player_ball_distance END,
+      team NULLS FIRST, player_number NULLS FIRST, player_id NULLS FIRST) AS rn
+  FROM clip WHERE is_focus OR player_ball_distance IS NOT NULL
+) WHERE rn = 1
+"""
+
+_SNAPSHOT_ORDER = ("team NULLS FIRST, player_number NULLS FIRST, player_id NULLS FIRST, player_key NULLS FIRST, "
+                   "player_x NULLS FIRST, player_y NULLS FIRST, has_ball_possession NULLS FIRST, event_type NULLS FIRST")
+
+FRAME_SNAPSHOTS_SQL = _SLICED_CTE + f"""
+, h AS (
+  SELECT request_id, frame_id,
+    (list({{'gc': game_clock, 'wc': wall_clock, 'live': live, 'lt': last_touch, 'bx': ball_x, 'by': ball_y,
+            'bz': ball_z, 'bs': ball_speed}} ORDER BY {_SNAPSHOT_ORDER}))[1] AS hd,
+    list({{'player_key': player_key, 'number': player_number, 'x': COALESCE(player_x, CAST(0 AS FLOAT)),
+           'y': COALESCE(player_y, CAST(0 AS FLOAT)), 'has_ball_possession': COALESCE(has_ball_possession, false),
+           'event_type': event_type}} ORDER BY {_SNAPSHOT_ORDER}) FILTER (WHERE team = 'home') AS home,
+    list({{'player_key': player_key, 'number': player_number, 'x': COALESCE(player_x, CAST(0 AS FLOAT)),
+           'y': COALESCE(player_y, CAST(0 AS FLOAT)), 'has_ball_possession': COALESCE(has_ball_possession, false),
+           'event_type': event_type}} ORDER BY {_SNAPSHOT_ORDER}) FILTER (WHERE team = 'away') AS away
+  FROM clip GROUP BY request_id, frame_id
+)
+SELECT request_id, frame_id, hd.gc AS game_clock,
+  CASE WHEN hd.gc IS NULL THEN 'n/a' ELSE printf('%02d:%05.2f', CAST(floor(greatest(CAST(hd.gc AS DOUBLE), 0) / 60) AS BIGINT),
+       greatest(CAST(hd.gc AS DOUBLE), 0) - floor(greatest(CAST(hd.gc AS DOUBLE), 0) / 60) * 60) END AS clock_label,
+  hd.wc AS wall_clock, hd.live AS live, hd.lt AS last_touch, hd.bx AS ball_x, hd.by AS ball_y, hd.bz AS ball_z,
+  hd.bs AS ball_speed, COALESCE(home, []) AS home, COALESCE(away, []) AS away
+FROM h
+"""
+
+PLAYBACK_TIMELINE_SQL = "WITH RECURSIVE snaps AS (" + FRAME_SNAPSHOTS_SQL + """),
+ordered AS (SELECT request_id, frame_id, game_clock, wall_clock,
+                   row_number() OVER (PARTITION BY request_id ORDER BY frame_id) - 1 AS idx FROM snaps),
+src AS (SELECT request_id, bool_and(game_clock IS NOT NULL) AS gc_ok, bool_and(wall_clock IS NOT NULL) AS wc_ok
+        FROM ordered GROUP BY request_id),
+vals AS (SELECT o.request_id, o.frame_id, o.idx, gc_ok OR wc_ok AS adjust,
+           CASE WHEN gc_ok THEN CAST(o.game_clock AS DOUBLE) WHEN wc_ok THEN CAST(o.wall_clock AS DOUBLE) / CAST(1000 AS DOUBLE)
+                ELSE CAST(o.idx AS DOUBLE) / CAST(25 AS DOUBLE) END AS v
+         FROM ordered o JOIN src USING (request_id)),
+rel AS (SELECT vals.*, CASE WHEN adjust THEN greatest(v - f.v0, CAST(0 AS DOUBLE)) ELSE v END AS r
+        FROM vals JOIN (SELECT request_id, v AS v0 FROM vals WHERE idx = 0) f USING (request_id)),
+walk AS (
+  SELECT request_id, idx, frame_id, r AS t FROM rel WHERE idx = 0
+  UNION ALL
+  SELECT rel.request_id, rel.idx, rel.frame_id,
+    CASE WHEN rel.adjust AND rel.r <= walk.t THEN walk.t + CAST(1 AS DOUBLE) / CAST(25 AS DOUBLE) ELSE rel.r END
+  FROM walk JOIN rel ON rel.request_id = walk.request_id AND rel.idx = walk.idx + 1
+)
+SELECT request_id, frame_id, t AS time_s FROM walk
+"""
+
+
 def all_oracles() -> dict[str, str]:
     """Query name to reference SQL."""
     out = {
@@ -540,5 +648,10 @@ def all_oracles() -> dict[str, str]:
         "slowest_tasks": SLOWEST_TASKS_SQL,
         "run_completion": RUN_COMPLETION_SQL,
         "match_processing_history": MATCH_PROCESSING_HISTORY_SQL,
+        "clip_rows": CLIP_ROWS_SQL,
+        "clip_summary": CLIP_SUMMARY_SQL,
+        "reference_player": REFERENCE_PLAYER_SQL,
+        "frame_snapshots": FRAME_SNAPSHOTS_SQL,
+        "playback_timeline": PLAYBACK_TIMELINE_SQL,
     }
     return out
