@@ -612,6 +612,146 @@ SELECT request_id, frame_id, t AS time_s FROM walk
 """
 
 
+FLATTEN_PLAYERS_SQL = "WITH flat AS (" + FLAT_SQL + r""")
+SELECT opta_match_id, team, period, frame_id, CAST(g_clock AS FLOAT) AS game_clock, wall_clock, live, last_touch,
+  opta_player_id, player_id, CAST(p_number AS SMALLINT) AS player_number, CAST(px AS FLOAT) AS player_x,
+  CAST(py AS FLOAT) AS player_y, CAST(pz AS FLOAT) AS player_z, CAST(pspeed AS FLOAT) AS player_speed,
+  CAST(bx AS FLOAT) AS ball_x, CAST(by_ AS FLOAT) AS ball_y, CAST(bz AS FLOAT) AS ball_z, CAST(bspeed AS FLOAT) AS ball_speed
+FROM flat
+"""
+
+PITCH_ZONES_SQL = _over_curated("""
+SELECT opta_match_id, team, period, frame_id, opta_player_id, player_id, pitch_zone, ball_zone FROM curated
+""")
+
+CURATE_ONE_MATCH_SQL = _over_curated("""
+SELECT * FROM curated WHERE opta_match_id = 2599417
+ORDER BY opta_match_id, period, team, frame_bucket, pitch_zone, ball_zone, frame_id, player_id NULLS FIRST
+""")
+
+CURATE_ONE_SIDE_SQL = _over_curated("""
+SELECT * FROM curated WHERE team = 'home'
+""")
+
+CURATE_SELECTED_MATCHES_SQL = _over_curated("""
+, lowest AS (SELECT DISTINCT opta_match_id FROM (""" + CANDIDATES_SQL + """) ORDER BY opta_match_id LIMIT 2)
+SELECT * FROM curated WHERE opta_match_id IN (SELECT opta_match_id FROM lowest)
+""")
+
+ZONE_RECTANGLES_SQL = r"""
+WITH dims AS (""" + MATCH_DIMENSION_SQL + r"""), chosen AS (""" + CHOSEN_SOURCES_SQL + r"""),
+pitches AS (
+  SELECT opta_match_id, pitch_length AS L, pitch_width AS W FROM dims
+  UNION ALL
+  SELECT opta_match_id, CAST(105 AS FLOAT), CAST(68 AS FLOAT) FROM chosen
+  WHERE chosen_path IS NOT NULL AND opta_match_id NOT IN (SELECT opta_match_id FROM dims)
+),
+cuts AS (
+  SELECT opta_match_id, -CAST(L AS DOUBLE) / 2 AS xmin, CAST(L AS DOUBLE) / 2 AS xmax,
+    -CAST(W AS DOUBLE) / 2 AS ymin, CAST(W AS DOUBLE) / 2 AS ymax,
+    CAST(CAST(-L / 2 + CAST(16.5 AS FLOAT) AS FLOAT) AS DOUBLE) AS x1, CAST(CAST(-L / 2 + CAST(35 AS FLOAT) AS FLOAT) AS DOUBLE) AS x2,
+    CAST(CAST(L / 2 - CAST(35 AS FLOAT) AS FLOAT) AS DOUBLE) AS x3, CAST(CAST(L / 2 - CAST(16.5 AS FLOAT) AS FLOAT) AS DOUBLE) AS x4,
+    CAST(CAST(-W / 2 + CAST(13.84 AS FLOAT) AS FLOAT) AS DOUBLE) AS y1, CAST(CAST(-W / CAST(6 AS FLOAT) AS FLOAT) AS DOUBLE) AS y2,
+    CAST(CAST(W / CAST(6 AS FLOAT) AS FLOAT) AS DOUBLE) AS y3, CAST(CAST(W / 2 - CAST(13.84 AS FLOAT) AS FLOAT) AS DOUBLE) AS y4
+  FROM pitches
+)
+SELECT opta_match_id, zone, x0, x1, y0, y1 FROM (
+  SELECT opta_match_id, 'def_box_left' AS zone, xmin AS x0, x1 AS x1, ymin AS y0, y1 AS y1 FROM cuts
+  UNION ALL SELECT opta_match_id, 'def_box_center', xmin, x1, y1, y4 FROM cuts
+  UNION ALL SELECT opta_match_id, 'def_box_right', xmin, x1, y4, ymax FROM cuts
+  UNION ALL SELECT opta_match_id, 'def_wide_left', x1, x2, ymin, y2 FROM cuts
+  UNION ALL SELECT opta_match_id, 'def_center', x1, x2, y2, y3 FROM cuts
+  UNION ALL SELECT opta_match_id, 'def_wide_right', x1, x2, y3, ymax FROM cuts
+  UNION ALL SELECT opta_match_id, 'mid_wide_left', x2, x3, ymin, y1 FROM cuts
+  UNION ALL SELECT opta_match_id, 'mid_halfspace_left', x2, x3, y1, y2 FROM cuts
+  UNION ALL SELECT opta_match_id, 'mid_center', x2, x3, y2, y3 FROM cuts
+  UNION ALL SELECT opta_match_id, 'mid_halfspace_right', x2, x3, y3, y4 FROM cuts
+  UNION ALL SELECT opta_match_id, 'mid_wide_right', x2, x3, y4, ymax FROM cuts
+  UNION ALL SELECT opta_match_id, 'att_wide_left', x3, x4, ymin, y1 FROM cuts
+  UNION ALL SELECT opta_match_id, 'att_halfspace_left', x3, x4, y1, y2 FROM cuts
+  UNION ALL SELECT opta_match_id, 'att_halfspace_center', x3, x4, y2, y3 FROM cuts
+  UNION ALL SELECT opta_match_id, 'att_halfspace_right', x3, x4, y3, y4 FROM cuts
+  UNION ALL SELECT opta_match_id, 'att_wide_right', x3, x4, y4, ymax FROM cuts
+  UNION ALL SELECT opta_match_id, 'att_box_left', x4, xmax, ymin, y1 FROM cuts
+  UNION ALL SELECT opta_match_id, 'att_box_center', x4, xmax, y1, y4 FROM cuts
+  UNION ALL SELECT opta_match_id, 'att_box_right', x4, xmax, y4, ymax FROM cuts
+)
+"""
+
+FRAME_EVENTS_SQL = _over_curated(f"""
+SELECT opta_match_id, period, frame_id, CAST(count(*) AS INT) AS event_count,
+  list({{'team': team, 'player_key': {PLAYER_KEY_SQL}, 'event_type': event_type}}
+       ORDER BY team NULLS FIRST, {PLAYER_KEY_SQL} NULLS FIRST, event_type NULLS FIRST) AS events
+FROM curated WHERE event_type IS NOT NULL GROUP BY opta_match_id, period, frame_id
+""")
+
+TOP_SUPPORT_PLAYERS_SQL = "WITH support AS (" + PLAYER_SUPPORT_SQL + """)
+SELECT * FROM support ORDER BY match_date NULLS LAST, fixture NULLS LAST, avg_distance_to_ball_m NULLS LAST,
+  opta_match_id NULLS LAST, player_name NULLS LAST, player_position NULLS LAST LIMIT 200
+"""
+
+POSSESSION_TRANSITIONS_SQL = _over_curated(f"""
+, t AS (SELECT opta_match_id, period, team, {PLAYER_KEY_SQL} AS player_key, frame_id,
+          COALESCE(has_ball_possession, false) AS flag FROM curated),
+l AS (SELECT *, lag(flag) OVER (PARTITION BY opta_match_id, period, team, player_key ORDER BY frame_id, flag) AS prev FROM t)
+SELECT opta_match_id, period, team, player_key, frame_id, flag AS has_ball_possession FROM l
+WHERE prev IS NULL OR prev <> flag
+""")
+
+PERSISTED_SHIPPED_RULE_SQL = _over_curated(f"""
+, t AS (SELECT opta_match_id, period, team, {PLAYER_KEY_SQL} AS pkey, frame_id, player_ball_distance AS d,
+          ball_speed AS s FROM curated),
+counted AS (SELECT *, count(*) OVER (PARTITION BY opta_match_id, period, team, pkey, frame_id) AS n FROM t),
+clean AS (SELECT *, frame_id - row_number() OVER (PARTITION BY opta_match_id, period, team, pkey ORDER BY frame_id) AS seg
+          FROM counted WHERE n = 1),
+look AS (
+  SELECT a.opta_match_id, a.period, a.team, a.pkey, a.seg, a.frame_id,
+    min(CASE WHEN b.d >= CAST(1.5 AS FLOAT) AND b.s >= CAST(5.2 AS FLOAT) THEN b.frame_id END) AS rel,
+    min(CASE WHEN b.d >= CAST(0.8 AS FLOAT) AND b.d <= CAST(0.85 AS FLOAT) THEN b.frame_id END) AS band
+  FROM clean a JOIN clean b ON a.opta_match_id = b.opta_match_id AND a.period = b.period AND a.team = b.team
+    AND a.pkey = b.pkey AND a.seg = b.seg AND b.frame_id > a.frame_id AND b.frame_id <= a.frame_id + 8
+  WHERE a.d >= CAST(0.8 AS FLOAT) AND a.d <= CAST(0.85 AS FLOAT)
+  GROUP BY ALL
+),
+starts AS (SELECT * FROM look WHERE rel IS NOT NULL AND (band IS NULL OR band >= rel))
+SELECT DISTINCT c.opta_match_id, c.period, c.team, c.pkey AS player_key, c.frame_id, 'pass/shot/clearance' AS event_type
+FROM clean c JOIN starts s ON c.opta_match_id = s.opta_match_id AND c.period = s.period AND c.team = s.team
+  AND c.pkey = s.pkey AND c.seg = s.seg AND c.frame_id >= s.frame_id AND c.frame_id <= s.frame_id + 4
+""")
+
+EVENT_DETECTION_ACCURACY_SQL = "WITH ev AS (" + EVENT_LOG_SQL + """),
+tags AS (SELECT DISTINCT opta_match_id, CAST(period AS TINYINT) AS period, CAST(frame_id AS INT) AS frame_id, team,
+           opta_player_id, lower(trim(tag)) AS label FROM event_tags
+         WHERE opta_match_id IN (SELECT DISTINCT opta_match_id FROM ev UNION SELECT DISTINCT opta_match_id FROM (""" + CURATED_SQL + """))),
+d AS (SELECT e.*, EXISTS (SELECT 1 FROM tags t WHERE t.label = e.event_type AND t.opta_match_id = e.opta_match_id
+        AND t.period = e.period AND t.team = e.team AND abs(t.frame_id - e.frame_id) <= 2) AS m FROM ev e),
+tg AS (SELECT t.*, EXISTS (SELECT 1 FROM ev e WHERE t.label = e.event_type AND t.opta_match_id = e.opta_match_id
+        AND t.period = e.period AND t.team = e.team AND abs(t.frame_id - e.frame_id) <= 2) AS m FROM tags t),
+ds AS (SELECT event_type AS label, count(*) AS detected, count(*) FILTER (WHERE m) AS md FROM d GROUP BY 1),
+ts AS (SELECT label, count(*) AS tagged, count(*) FILTER (WHERE m) AS mt FROM tg GROUP BY 1)
+SELECT COALESCE(ds.label, ts.label) AS label, COALESCE(detected, 0) AS detected, COALESCE(tagged, 0) AS tagged,
+  COALESCE(md, 0) AS matched_detected, COALESCE(mt, 0) AS matched_tags,
+  CASE WHEN COALESCE(detected, 0) > 0 THEN md / detected END AS precision,
+  CASE WHEN COALESCE(tagged, 0) > 0 THEN mt / tagged END AS recall
+FROM ds FULL OUTER JOIN ts ON ds.label = ts.label
+"""
+
+PLAN_BATCHES_SQL = "WITH RECURSIVE chosen AS (" + CHOSEN_SOURCES_SQL + """),
+sized AS (SELECT c.opta_match_id, l.length, row_number() OVER (ORDER BY c.opta_match_id) AS idx
+          FROM chosen c JOIN landing_files l ON l.path = c.chosen_path WHERE c.chosen_path IS NOT NULL),
+walk AS (
+  SELECT idx, opta_match_id, length, 1 AS batch_index, length AS used FROM sized WHERE idx = 1
+  UNION ALL
+  SELECT s.idx, s.opta_match_id, s.length,
+    CASE WHEN w.used + s.length > 300000000 THEN w.batch_index + 1 ELSE w.batch_index END,
+    CASE WHEN w.used + s.length > 300000000 THEN s.length ELSE w.used + s.length END
+  FROM walk w JOIN sized s ON s.idx = w.idx + 1
+)
+SELECT opta_match_id, CAST(batch_index AS INT) AS batch_index, length / 1000000.0 AS size_mb FROM walk
+"""
+
+
+
 def all_oracles() -> dict[str, str]:
     """Query name to reference SQL."""
     out = {
@@ -653,5 +793,17 @@ def all_oracles() -> dict[str, str]:
         "reference_player": REFERENCE_PLAYER_SQL,
         "frame_snapshots": FRAME_SNAPSHOTS_SQL,
         "playback_timeline": PLAYBACK_TIMELINE_SQL,
+        "flatten_players": FLATTEN_PLAYERS_SQL,
+        "pitch_zones": PITCH_ZONES_SQL,
+        "curate_one_match": CURATE_ONE_MATCH_SQL,
+        "curate_one_side": CURATE_ONE_SIDE_SQL,
+        "curate_selected_matches": CURATE_SELECTED_MATCHES_SQL,
+        "zone_rectangles": ZONE_RECTANGLES_SQL,
+        "frame_events": FRAME_EVENTS_SQL,
+        "top_support_players": TOP_SUPPORT_PLAYERS_SQL,
+        "possession_transitions": POSSESSION_TRANSITIONS_SQL,
+        "persisted_events_shipped_rule": PERSISTED_SHIPPED_RULE_SQL,
+        "event_detection_accuracy": EVENT_DETECTION_ACCURACY_SQL,
+        "plan_batches": PLAN_BATCHES_SQL,
     }
     return out
