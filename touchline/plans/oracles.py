@@ -555,15 +555,18 @@ SELECT r.request_id, COALESCE(g.frames, 0) AS frames, CAST(COALESCE(g.pl, 105) A
 FROM clip_requests r LEFT JOIN g USING (request_id)
 """
 
-REFERENCE_PLAYER_SQL = _SLICED_CTE + """
-SELECT request_id, frame_id, team, player_key, label, distance_to_ball, has_ball_possession, is_focus FROM (
+_REFERENCE_RANKED = """(
   SELECT *, COALESCE(player_name, player_id, CAST(opta_player_id AS VARCHAR)) AS label,
     player_ball_distance AS distance_to_ball,
     row_number() OVER (PARTITION BY request_id, frame_id ORDER BY is_focus DESC,
       CASE WHEN is_focus THEN 0 ELSE player_ball_distance END,
       team NULLS FIRST, player_number NULLS FIRST, player_id NULLS FIRST) AS rn
   FROM clip WHERE is_focus OR player_ball_distance IS NOT NULL
-) WHERE rn = 1
+)"""
+
+REFERENCE_PLAYER_SQL = _SLICED_CTE + """
+SELECT request_id, frame_id, team, player_key, label, distance_to_ball, has_ball_possession, is_focus
+FROM """ + _REFERENCE_RANKED + """ WHERE rn = 1
 """
 
 _SNAPSHOT_ORDER = ("team NULLS FIRST, player_number NULLS FIRST, player_id NULLS FIRST, player_key NULLS FIRST, "
@@ -611,6 +614,80 @@ walk AS (
 SELECT request_id, frame_id, t AS time_s FROM walk
 """
 
+# Last eight snapshots of the ball (known x and y only) and last eight positions of the followed
+# player, both oldest first, by self-joins on the running snapshot index.
+POSITION_TRAILS_SQL = "WITH snaps AS (" + FRAME_SNAPSHOTS_SQL + "), ref AS (" + _SLICED_CTE + """
+  SELECT request_id, frame_id, player_key, COALESCE(player_x, CAST(0 AS FLOAT)) AS x,
+         COALESCE(player_y, CAST(0 AS FLOAT)) AS y
+  FROM """ + _REFERENCE_RANKED + """ WHERE rn = 1),
+ball AS (SELECT request_id, frame_id, ball_x, ball_y,
+                row_number() OVER (PARTITION BY request_id ORDER BY frame_id) AS i FROM snaps),
+ball_trail AS (
+  SELECT a.request_id, a.frame_id,
+    list({'x': b.ball_x, 'y': b.ball_y} ORDER BY b.i) FILTER (WHERE b.ball_x IS NOT NULL AND b.ball_y IS NOT NULL) AS trail
+  FROM ball a JOIN ball b ON b.request_id = a.request_id AND b.i BETWEEN a.i - 7 AND a.i
+  GROUP BY a.request_id, a.frame_id
+),
+refi AS (SELECT *, row_number() OVER (PARTITION BY request_id, player_key ORDER BY frame_id) AS i FROM ref),
+ref_trail AS (
+  SELECT a.request_id, a.frame_id, list({'x': b.x, 'y': b.y} ORDER BY b.i) AS trail
+  FROM refi a JOIN refi b ON b.request_id = a.request_id AND b.player_key = a.player_key AND b.i BETWEEN a.i - 7 AND a.i
+  GROUP BY a.request_id, a.frame_id
+)
+SELECT t.request_id, t.frame_id, COALESCE(t.trail, []) AS ball_trail, COALESCE(r.trail, []) AS reference_trail
+FROM ball_trail t LEFT JOIN ref_trail r USING (request_id, frame_id)
+"""
+
+# Ticks k / 50 up to the last playback time; each tick uses the first snapshot pair whose later
+# time is not before it (or holds the last snapshot), and players match the next snapshot's same
+# side by key, its last entry winning.
+RESAMPLE_POSITIONS_SQL = "WITH snaps AS (" + FRAME_SNAPSHOTS_SQL + "), tl AS (" + PLAYBACK_TIMELINE_SQL + """),
+s AS (
+  SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY frame_id) - 1 AS i, time_s,
+    CAST(ball_x AS DOUBLE) AS bx, CAST(ball_y AS DOUBLE) AS by, home, away
+  FROM snaps JOIN tl USING (request_id, frame_id)
+),
+lastp AS (SELECT request_id, max(i) AS n, max(time_s) AS tmax FROM s GROUP BY request_id),
+ticks AS (SELECT request_id, n, unnest(range(CAST(floor(50 * tmax) AS BIGINT) + 1)) AS k FROM lastp),
+pairs AS (SELECT a.request_id, a.i, a.time_s AS ta, b.time_s AS tb
+          FROM s a JOIN s b ON b.request_id = a.request_id AND b.i = a.i + 1),
+choice AS (
+  SELECT t.request_id, t.k, CAST(t.k AS DOUBLE) / 50 AS t, any_value(t.n) AS n, min(p.i) AS i
+  FROM ticks t LEFT JOIN pairs p ON p.request_id = t.request_id AND CAST(t.k AS DOUBLE) / 50 <= p.tb
+  GROUP BY t.request_id, t.k
+),
+sel AS (
+  SELECT c.request_id, c.k, c.t, COALESCE(c.i, c.n) AS ai, CASE WHEN c.i IS NULL THEN c.n ELSE c.i + 1 END AS bi,
+    CASE WHEN c.i IS NULL THEN CAST(0 AS DOUBLE)
+         ELSE greatest(CAST(0 AS DOUBLE), least(CAST(1 AS DOUBLE), (c.t - p.ta) / greatest(p.tb - p.ta, 0.0001))) END AS alpha
+  FROM choice c LEFT JOIN pairs p ON p.request_id = c.request_id AND p.i = c.i
+),
+side AS (
+  SELECT request_id, i, 'home' AS team, unnest(home) AS p, unnest(range(len(home))) AS pos FROM s
+  UNION ALL
+  SELECT request_id, i, 'away' AS team, unnest(away) AS p, unnest(range(len(away))) AS pos FROM s
+),
+nxt AS (
+  SELECT request_id, i, team, p.player_key AS player_key, CAST(p.x AS DOUBLE) AS x, CAST(p.y AS DOUBLE) AS y FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, i, team, p.player_key ORDER BY pos DESC) AS rn FROM side
+  ) WHERE rn = 1
+),
+moved AS (
+  SELECT sel.request_id, sel.k, sel.t, a.team, a.p.player_key AS player_key,
+    CASE WHEN b.player_key IS NULL THEN CAST(a.p.x AS DOUBLE) ELSE CAST(a.p.x AS DOUBLE) + sel.alpha * (b.x - CAST(a.p.x AS DOUBLE)) END AS x,
+    CASE WHEN b.player_key IS NULL THEN CAST(a.p.y AS DOUBLE) ELSE CAST(a.p.y AS DOUBLE) + sel.alpha * (b.y - CAST(a.p.y AS DOUBLE)) END AS y,
+    sa.bx + sel.alpha * (sb.bx - sa.bx) AS ball_x,
+    sa.by + sel.alpha * (sb.by - sa.by) AS ball_y
+  FROM sel
+  JOIN s sa ON sa.request_id = sel.request_id AND sa.i = sel.ai
+  JOIN s sb ON sb.request_id = sel.request_id AND sb.i = sel.bi
+  JOIN side a ON a.request_id = sel.request_id AND a.i = sel.ai
+  LEFT JOIN nxt b ON b.request_id = sel.request_id AND b.i = sel.bi AND b.team = a.team AND b.player_key = a.p.player_key
+)
+SELECT request_id, CAST(k AS INT) AS tick, t AS time_s, team, player_key, x, y, ball_x, ball_y,
+  sqrt(power(x - ball_x, 2) + power(y - ball_y, 2)) AS distance_to_ball
+FROM moved
+"""
 
 FLATTEN_PLAYERS_SQL = "WITH flat AS (" + FLAT_SQL + r""")
 SELECT opta_match_id, team, period, frame_id, CAST(g_clock AS FLOAT) AS game_clock, wall_clock, live, last_touch,
@@ -784,6 +861,7 @@ def all_oracles() -> dict[str, str]:
         "pressure_on_carrier": PRESSURE_ON_CARRIER_SQL,
         "run_log_listing": RUN_LOG_LISTING_SQL,
         "task_duration_stats": TASK_DURATION_STATS_SQL,
+        "run_log_stream_stats": TASK_DURATION_STATS_SQL,
         "match_duration_totals": MATCH_DURATION_TOTALS_SQL,
         "slowest_tasks": SLOWEST_TASKS_SQL,
         "run_completion": RUN_COMPLETION_SQL,
@@ -793,6 +871,8 @@ def all_oracles() -> dict[str, str]:
         "reference_player": REFERENCE_PLAYER_SQL,
         "frame_snapshots": FRAME_SNAPSHOTS_SQL,
         "playback_timeline": PLAYBACK_TIMELINE_SQL,
+        "position_trails": POSITION_TRAILS_SQL,
+        "resample_positions": RESAMPLE_POSITIONS_SQL,
         "flatten_players": FLATTEN_PLAYERS_SQL,
         "pitch_zones": PITCH_ZONES_SQL,
         "curate_one_match": CURATE_ONE_MATCH_SQL,
