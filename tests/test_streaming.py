@@ -41,3 +41,24 @@ def test_stream_in_parts_matches_batch(spark, data_dir):
     expected = curate(LandingTables(frames, listing, meta), standard_options(), LandingLayout())
     got = got.select(*[F.col(c).cast("bigint") if c == "opta_match_id" else F.col(c) for c in expected.columns])
     assert_same_bag(spark_rows(got), spark_rows(expected), "stream")
+
+
+def test_run_log_stream_restarts_without_double_counting(spark, data_dir):
+    from touchline.operators.runlog_stats import task_duration_stats
+    from touchline.streaming.runlog_stream import stream_task_stats
+
+    log = spark.read.parquet(os.path.join(data_dir, "sf0.001", "run_log.parquet"))
+    work = tempfile.mkdtemp(prefix="touchline-log-stream-test-")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    halves = log.randomSplit([0.5, 0.5], seed=7)
+    state = (f"{work}/stats", f"{work}/checkpoint")
+    for part, half in enumerate(halves):
+        staged = f"{work}/staged{part}"
+        half.coalesce(1).write.parquet(staged)
+        for i, path in enumerate(glob.glob(f"{staged}/*.parquet")):
+            os.rename(path, f"{landing}/log-{part}-{i}.parquet")
+        got = stream_task_stats(spark, landing, "log-*.parquet", *state)
+    # A run with nothing new must leave the statistics as they are.
+    got = stream_task_stats(spark, landing, "log-*.parquet", *state)
+    assert_same_bag(spark_rows(got), spark_rows(task_duration_stats(log)), "run log stream")
