@@ -11,15 +11,15 @@ from types import SimpleNamespace
 import numpy as np
 
 #: Pieces a worker remembers before it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 21
 
 
 def encoder(tokenizer: str) -> Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to all their ids and each text's bounds in them.
 
     ``tokenizer`` is the content of a tokenizer's JSON file. No special tokens are added. Texts are
-    cut where a space or line break follows another character; no token crosses such a place, so
-    a piece that was seen before needs no second encoding. Texts with other white space, or with
+    cut where a space or line break follows another character, and between a letter and a mark; no
+    token crosses such a place, so a piece that was seen before needs no second encoding. Texts with other white space, or with
     the spelling of a special token, are encoded whole.
     """
 
@@ -35,7 +35,9 @@ def encoder(tokenizer: str) -> Callable[[Sequence[str]], tuple[np.ndarray, np.nd
             own.place, own.ids, own.bounds = {}, np.empty(0, np.uint32), np.zeros(1, np.int64)
         return own
 
-    cut, odd = re.compile(r"[ \n]*[^ \n]+|[ \n]+"), re.compile(r"[^\S \n]|<\|")
+    # Letters end a piece before white space and the common marks, which never join a token with them.
+    cut = re.compile(r"[ \n]*[^\W\d_]+(?![^ \n,.!?;:#$%&*])|[ \n]*[^ \n]+|[ \n]+")
+    odd = re.compile(r"[^\S \n]|<\|")
 
     def learn(own: SimpleNamespace, pieces: list[str]) -> None:
         ids, sizes = [own.ids], []
