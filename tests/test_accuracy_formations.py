@@ -3,7 +3,7 @@
 import random
 
 from touchline.operators.accuracy import detection_accuracy
-from touchline.operators.formations import SLOTS, formation_clusters
+from touchline.operators.formations import formation_clusters, team_shapes
 
 
 def test_detection_accuracy_matches_direct_count(spark):
@@ -34,6 +34,15 @@ def test_formations_assign_every_team_bucket(spark):
                                     "opta_player_id bigint, player_number smallint, player_x float, player_y float")
     out = formation_clusters(t, k=3).collect()
     assert len(out) == 12
-    assert all(0 <= r["formation"] < 3 and r["players"] == SLOTS for r in out)
+    assert all(0 <= r["formation"] < 3 and r["players"] == 12 for r in out)
     assert all(r["distance_to_centre"] >= 0 for r in out)
 
+
+def test_every_player_shapes_the_formation(spark):
+    # Thirteen players made up for the test; each in turn moves far away from the rest.
+    spots = [(9, "home", 1, b, f"p{p}", None, None, 60.0 if b == p + 1 else 3.0 * p, 2.0 * p) for b in range(14) for p in range(13)]
+    t = spark.createDataFrame(spots, "opta_match_id bigint, team string, period tinyint, frame_bucket int, player_id string, "
+                                     "opta_player_id bigint, player_number smallint, player_x float, player_y float")
+    shapes = {r["frame_bucket"]: list(r["features"]) for r in team_shapes(t).collect()}
+    assert all(abs(sum(s) - 1) < 1e-9 for s in shapes.values())
+    assert all(shapes[b] != shapes[0] for b in range(1, 14))

@@ -58,13 +58,3 @@ def player_key(
         (F.col(player_number) if isinstance(player_number, str) else player_number).cast("string"),
         F.lit(UNKNOWN_PLAYER),
     )
-
-
-def reference_match_id(ref: Column) -> Column:
-    """Match id a run reference names: a bare id or a frame file name with optional folder.
-
-    Returns the remaining text; callers check that it is all digits.
-    """
-    name = file_name(ref)
-    no_suffix = F.regexp_replace(name, r"\.(parquet|jsonl|ndjson)$", "")
-    return F.regexp_replace(no_suffix, r"^g", "")

@@ -143,7 +143,3 @@ def calibrate(reach: DataFrame, tags: DataFrame, labels=("pass", "shot")) -> Dat
     for more in results[1:]:
         out = out.unionByName(more)
     return out
-
-
-def rule_for(label: str, leaving: float, speed: float) -> EventRule:
-    return EventRule(label, lookahead=5, band_low=0.0, band_high=0.2, leaving_distance=leaving, ball_speed=speed)

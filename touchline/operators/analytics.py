@@ -17,12 +17,6 @@ from touchline.functions.ids import player_key
 FRAME = ("opta_match_id", "period", "frame_id")
 
 
-def _match_labels(t: DataFrame) -> DataFrame:
-    """Fixture and date per match (one value per match in the curated table)."""
-    return t.groupBy("opta_match_id").agg(F.first("fixture", ignorenulls=True).alias("fixture"),
-                                          F.first("match_date", ignorenulls=True).alias("match_date"))
-
-
 def _label_cols() -> list[Column]:
     return [F.max("fixture").alias("fixture"), F.max("match_date").alias("match_date")]
 

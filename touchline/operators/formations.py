@@ -1,9 +1,9 @@
 """Recurring team formations: k-means over per-bucket team shapes.
 
-A shape is each player's mean position in a frame bucket relative to the team centroid,
-ordered by depth then width, so a shape compares across matches and shirt numbers. Shapes
-come from one aggregation per (match, team, period, bucket, player) and one per team bucket;
-Spark ML's k-means then runs distributed over those shapes.
+A shape says how a team's players spread around their centroid in a frame bucket: the share of
+their positions in each cell of a grid. Every placed row counts, however many players a side
+used, and shapes compare across matches and shirt numbers. Spark ML's k-means then runs
+distributed over the shapes.
 """
 
 from __future__ import annotations
@@ -15,26 +15,20 @@ from pyspark.sql import functions as F
 
 from touchline.functions.ids import player_key
 
-SLOTS = 11
+# Cell edges in metres from the centroid, along and across the pitch; the outer cells are open.
+DEPTHS, WIDTHS = (-20.0, -10.0, 0.0, 10.0, 20.0), (-15.0, -5.0, 5.0, 15.0)
 GROUP = ("opta_match_id", "team", "period", "frame_bucket")
 
 
 def team_shapes(t: DataFrame) -> DataFrame:
     """One shape vector per team and frame bucket with at least one placed player."""
     placed = t.where(F.col("player_x").isNotNull() & F.col("player_y").isNotNull()).withColumn("player_key", player_key())
-    per_player = placed.groupBy(*GROUP, "player_key").agg(
-        F.avg("player_x").alias("x"), F.avg("player_y").alias("y"), F.count(F.lit(1)).alias("n"))
     bucket = Window.partitionBy(*GROUP)
-    rel = per_player.withColumns({
-        "rx": F.col("x") - F.avg("x").over(bucket),
-        "ry": F.col("y") - F.avg("y").over(bucket),
-        "rank": F.row_number().over(bucket.orderBy(F.col("n").desc(), F.col("player_key"))),
-    }).where(F.col("rank") <= SLOTS)
-    shapes = rel.groupBy(*GROUP).agg(F.sort_array(F.collect_list(F.struct("rx", "ry"))).alias("pts"))
-    padded = F.concat("pts", F.array_repeat(F.struct(F.lit(0.0).alias("rx"), F.lit(0.0).alias("ry")),
-                                             F.greatest(F.lit(0), F.lit(SLOTS) - F.size("pts"))))
-    flat = F.flatten(F.transform(padded, lambda p: F.array(p["rx"], p["ry"])))
-    return shapes.select(*GROUP, F.size("pts").alias("players"), array_to_vector(flat).alias("features"))
+    x, y = F.col("player_x") - F.avg("player_x").over(bucket), F.col("player_y") - F.avg("player_y").over(bucket)
+    band = lambda v, edges: sum(((v >= e).cast("int") for e in edges), F.lit(0))
+    cells = placed.select(*GROUP, "player_key", (band(x, DEPTHS) * (len(WIDTHS) + 1) + band(y, WIDTHS)).alias("cell"))
+    shares = [F.count_if(F.col("cell") == k) / F.count(F.lit(1)) for k in range((len(DEPTHS) + 1) * (len(WIDTHS) + 1))]
+    return cells.groupBy(*GROUP).agg(F.size(F.collect_set("player_key")).alias("players"), array_to_vector(F.array(*shares)).alias("features"))
 
 
 def formation_clusters(t: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

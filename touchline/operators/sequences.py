@@ -50,86 +50,12 @@ def _range(lo: int, hi: int):
     return Window.partitionBy(*CHUNKED_TRACK).orderBy("frame_id").rangeBetween(lo, hi)
 
 
-def mark_links(rows: DataFrame) -> DataFrame:
-    """``_clean``: the only row at its frame in the track; ``_link``: also follows a clean row at frame - 1."""
-    rows = rows.withColumn("_n_here", F.count(F.lit(1)).over(_range(0, 0))).withColumn(
-        "_n_prev", F.count(F.lit(1)).over(_range(-1, -1))
-    )
-    return rows.withColumn("_clean", F.col("_n_here") == 1).withColumn(
-        "_link", (F.col("_n_here") == 1) & (F.col("_n_prev") == 1)
-    )
-
-
-def possession_flags(rows: DataFrame, distance: str, radius: float, min_frames: int, out: str = "_poss") -> DataFrame:
-    """Flag every row of a run of at least ``min_frames`` consecutive frames within ``radius``.
-
-    A row is in such a run exactly when some window of ``min_frames`` consecutive frames
-    containing it is all candidates, which needs only ``min_frames - 1`` frames either side.
-    Distances compare in single precision; NULL is never a candidate.
-    """
-    m = max(1, int(min_frames))
-    cand = F.col("_clean") & F.col(distance).isNotNull() & (F.col(distance) <= f32(radius))
-    rows = rows.withColumn("_cand", cand)
-    rows = rows.withColumn("_full", F.sum(F.col("_cand").cast("int")).over(_range(-(m - 1), 0)) == m)
-    return rows.withColumn(out, F.coalesce(F.max(F.col("_full").cast("int")).over(_range(0, m - 1)) == 1, F.lit(False)))
-
-
 def rule_priority(rules: list[EventRule]) -> list[EventRule]:
     """Higher ball speed first, then longer leaving distance, shorter lookahead, declaration order."""
     order = sorted(range(len(rules)), key=lambda i: (-rules[i].ball_speed, -rules[i].leaving_distance, rules[i].lookahead, i))
     return [rules[i] for i in order]
 
 
-def release_starts(rows: DataFrame, rules: list[EventRule], distance: str, ball_speed: str, out: str = "_start") -> DataFrame:
-    """Label the touch rows that start an event under the highest-priority rule that fires.
-
-    Row f starts an event under a rule with lookahead K when it is in the touch band and,
-    for some k in 1..K, frames f+1..f+k are all present once in the track, frame f+k is a
-    release (far enough from the ball, ball fast enough) and no frame before it is in band.
-    """
-    if not rules:
-        return rows.withColumn(out, F.lit(None).cast("string"))
-    d = F.col(distance)
-    speed = F.col(ball_speed)
-    label = None
-    for i, rule in enumerate(rule_priority(rules)):
-        k = max(1, int(rule.lookahead))
-        band = F.col("_clean") & (d >= f32(rule.band_low)) & (d <= f32(rule.band_high))
-        release = F.col("_clean") & (d >= f32(rule.leaving_distance)) & (speed >= f32(rule.ball_speed))
-        rows = rows.withColumn(f"_band{i}", F.coalesce(band, F.lit(False))).withColumn(
-            f"_rel{i}", F.coalesce(release, F.lit(False))
-        )
-        first_rel = F.min(F.when(F.col(f"_rel{i}"), F.col("frame_id"))).over(_range(1, k))
-        first_band = F.min(F.when(F.col(f"_band{i}"), F.col("frame_id"))).over(_range(1, k))
-        first_gap = F.min(F.when(~F.col("_link"), F.col("frame_id"))).over(_range(1, k))
-        rows = rows.withColumn(f"_r{i}", first_rel).withColumn(f"_b{i}", first_band).withColumn(f"_g{i}", first_gap)
-        starts = (
-            F.col(f"_band{i}")
-            & F.col(f"_r{i}").isNotNull()
-            & (F.col(f"_g{i}").isNull() | (F.col(f"_r{i}") < F.col(f"_g{i}")))
-            & (F.col(f"_b{i}").isNull() | (F.col(f"_b{i}") >= F.col(f"_r{i}")))
-        )
-        label = F.when(starts, F.lit(rule.name)) if label is None else label.when(starts, F.lit(rule.name))
-    return rows.withColumn(out, label)
-
-
-def persist_labels(rows: DataFrame, label_frames: int, start: str = "_start", out: str = "_label") -> DataFrame:
-    """Carry each start's label over ``label_frames`` frames counting the start.
-
-    The carry stops at the first gap and a newer start takes over.
-    """
-    p = max(1, int(label_frames))
-    if p == 1:
-        return rows.withColumn(out, F.col(start))
-    newest = F.max(F.when(F.col(start).isNotNull(), F.struct(F.col("frame_id").alias("f"), F.col(start).alias("l")))).over(
-        _range(-(p - 1), 0)
-    )
-    last_gap = F.max(F.when(~F.col("_link"), F.col("frame_id"))).over(_range(-(p - 2), 0))
-    rows = rows.withColumn("_newest", newest).withColumn("_last_gap", last_gap)
-    keep = F.col("_newest").isNotNull() & (F.col("_last_gap").isNull() | (F.col("_newest.f") >= F.col("_last_gap")))
-    return rows.withColumn(out, F.when(keep, F.col("_newest.l")))
-
-
 def label_tracks(
     rows: DataFrame,
     distance: str,
@@ -265,11 +191,3 @@ def runs_from_bounds(bounds: DataFrame) -> DataFrame:
     return complete.unionByName(stitched).withColumn(
         "frames", (F.col("end_frame") - F.col("start_frame") + 1).cast("bigint")
     )
-
-
-def drop_work_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
-
-
-def track_key_columns() -> list[Column]:
-    return [F.col(c) for c in TRACK]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,12 @@ def landing_tables(spark: SparkSession, folder: str) -> LandingTables:
     return LandingTables(s.tracking_frames, s.landing_files, s.match_metadata)
 
 
-def output_root(spark: SparkSession, folder: str) -> str:
-    """A stable output folder for one store under the shared checkpoint folder, so reruns replace."""
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/touchline-output/{digest}"
+def output_root(spark: SparkSession) -> str:
+    """A new folder for one run's output under the shared checkpoint folder.
+
+    No run meets what another one left, so a run that stopped part-way is simply started again.
+    """
+    return f"{checkpoint_dir(spark)}/touchline-output/{uuid.uuid4().hex}"
 
 
 def curated(spark: SparkSession, folder: str, options: CurationOptions | None = None) -> DataFrame:
@@ -111,6 +113,6 @@ def curate_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     s = Store(spark, folder)
     out = run(spark, folder.rstrip("/"), "tracking_frames.parquet", s.landing_files, s.match_metadata,
-              f"{output_root(spark, folder)}/stream_chunks")
+              f"{output_root(spark)}/stream_chunks")
     cols = curated(spark, folder).columns
     return out.select(*[F.col(c).cast("bigint").alias(c) if c == "opta_match_id" else F.col(c) for c in cols])

@@ -53,5 +53,5 @@ def run_log_stream_stats(spark: SparkSession, folder: str) -> DataFrame:
     from touchline.plans.curation_jobs import output_root
     from touchline.streaming.runlog_stream import stream_task_stats
 
-    root = f"{output_root(spark, folder)}/run_log_stream"
+    root = f"{output_root(spark)}/run_log_stream"
     return stream_task_stats(spark, folder.rstrip("/"), "run_log.parquet", f"{root}/stats", f"{root}/checkpoint")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +40,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared checkpoint folder for a job's intermediate tables."""
-    base = checkpoint_dir(spark)
-    return f"{base}/{name}-{os.getpid()}-{_counter()}"
-
-
-_COUNT = [0]
-
-
-def _counter() -> int:
-    _COUNT[0] += 1
-    return _COUNT[0]
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so later stages restart from it."""
     checkpoint_dir(df.sparkSession)

@@ -8,6 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+FRAME_RECORD_SCHEMA = (
+    "source_path string, period bigint, frameIdx bigint, gameClock double, wallClock bigint, live boolean, "
+    "lastTouch string, ball struct<xyz:array<double>,speed:double>, "
+    "homePlayers array<struct<optaId:string,playerId:string,number:bigint,xyz:array<double>,speed:double>>, "
+    "awayPlayers array<struct<optaId:string,playerId:string,number:bigint,xyz:array<double>,speed:double>>"
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -25,7 +32,7 @@ class Store:
 
     @property
     def tracking_frames(self) -> DataFrame:
-        return self.table("tracking_frames")
+        return self.spark.read.schema(FRAME_RECORD_SCHEMA).parquet(f"{self.folder.rstrip('/')}/tracking_frames.parquet")
 
     @property
     def match_metadata(self) -> DataFrame:
