@@ -37,7 +37,7 @@ LABELLED = (
     "<div id=menu><a href=/a>Start</a> <a href=/b>Blog</a> <a href=/c>About</a></div><div id=content>[[<h2>How to prune roses</h2><p>Cut the stems in late winter, just above a bud that faces outward, with clean shears.</p><p>Remove dead wood first, then thin the centre so that air can move between the stems.</p>]]</div><div class=sidebar><p>Sign up for our letter and get a free guide to your garden every month.</p></div><div>Imprint <a href=/i>Privacy</a></div>",
     "<div><a href=/1>Politics</a></div><div><a href=/2>Sport</a></div><div>[[<p>The council met on Monday to discuss the new bridge, which will cost more than planned.</p><p>Members asked for a second opinion before the vote, which is now expected in the spring.</p>]]</div><div class=cookie-notice><p>We use cookies to make this site better for you and for our partners.</p></div><form><p>Search the whole archive of the paper here</p></form><div><a href=/3>Terms</a> <a href=/4>Jobs</a></div>",
     "<nav><a href=/>Top</a></nav><article>[[<h1>Note</h1><p>Short.</p>]]</article><footer><p>This long footer tells who runs the site, where the office is and how letters reach it.</p></footer>",
-    "<article>[[<p>One.</p><p>Two <a href=/l>links</a> here.</p>]]<aside><p>More stories that our readers liked this week, picked by hand for you.</p></aside>[[<p>End.</p>]]</article><div class=related><a href=/r>Another story</a></div>",
+    "<article>[[<p>One.</p><p><a href=/l>Read the full report of the year</a>.</p>]]<aside><p>More stories that our readers liked this week, picked by hand for you.</p></aside>[[<p>End.</p>]]</article><div class=related><a href=/r>Another story</a></div>",
 )
 
 
