@@ -32,11 +32,13 @@ FEATURES = ("words", "link_density", "words_before", "link_density_before", "wor
 
 #: Labelled pages: the blocks of the article are those between [[ and ]].
 LABELLED = (
-    "<nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav><div class=ad>Buy now and save on shoes.</div><article>[[<h1>Floods in the valley</h1><p>The river rose by two metres during the night and reached the old mill.</p><p>Stay calm.</p><p>Volunteers filled bags with sand until the morning, said the mayor of the town.</p>]]</article><footer>All rights reserved. Contact us</footer>",
+    "<nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav><div class=ad>Buy now and save on shoes.</div><article>[[<h1>Floods in the valley</h1><p>The river rose by two metres during the night and reached the old mill.</p><p>Stay calm.</p><p><a href=/m>Map</a></p><p><a href=/p>Photos</a></p><p>Volunteers filled bags with sand until the morning, said the mayor of the town.</p>]]</article><footer>All rights reserved. Contact us</footer>",
     "<header><a href=/>The Paper</a> Since 1901</header><main>[[<h1>A quiet season</h1><p>Ok.</p><p>Few guests came to the coast this year, and many hotels closed early in September.</p><p>See <a href=/x>the figures of last year</a>.</p>]]<div class=comments><p>I was there in August and it was lovely, the beach was empty and clean.</p></div></main><aside><p>Read our guide to the best hotels on the northern coast of the country.</p></aside>",
     "<div id=menu><a href=/a>Start</a> <a href=/b>Blog</a> <a href=/c>About</a></div><div id=content>[[<h2>How to prune roses</h2><p>Cut the stems in late winter, just above a bud that faces outward, with clean shears.</p><p>Remove dead wood first, then thin the centre so that air can move between the stems.</p>]]</div><div class=sidebar><p>Sign up for our letter and get a free guide to your garden every month.</p></div><div>Imprint <a href=/i>Privacy</a></div>",
     "<div><a href=/1>Politics</a></div><div><a href=/2>Sport</a></div><div>[[<p>The council met on Monday to discuss the new bridge, which will cost more than planned.</p><p>Members asked for a second opinion before the vote, which is now expected in the spring.</p>]]</div><div class=cookie-notice><p>We use cookies to make this site better for you and for our partners.</p></div><form><p>Search the whole archive of the paper here</p></form><div><a href=/3>Terms</a> <a href=/4>Jobs</a></div>",
-    "<nav><a href=/>Top</a></nav><article>[[<h1>Note</h1><p>Short.</p>]]</article><footer><p>This long footer tells who runs the site, where the office is and how letters reach it.</p></footer>",
+    "<nav><a href=/>Top</a></nav><article>[[<h1>Note</h1><p>Short.</p><p><a href=/s>Source</a></p><p><a href=/t>Letter</a></p>]]</article><footer><p>This long footer tells who runs the site, where the office is and how letters reach it.</p></footer>",
+    "<article>[[<h1>Cut short</h1><p>This page breaks off before its article ends.</p><p>Last</p>]]",
+    "<div>[[<p>The whole page is one long paragraph that tells a story without any frame around it.</p>]]</div>",
     "<article>[[<p>One.</p><p><a href=/l>Read the full report of the year</a>.</p>]]<aside><p>More stories that our readers liked this week, picked by hand for you.</p></aside>[[<p>End.</p>]]</article><div class=related><a href=/r>Another story</a></div>",
 )
 

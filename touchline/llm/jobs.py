@@ -66,7 +66,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, equal payloads once, and list the records that the archives hold."""
     path = scratch_folder(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), path)
-    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_archives(spark, path, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def edit_resistance(spark: SparkSession, folder: str) -> DataFrame:

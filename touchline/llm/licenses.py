@@ -55,9 +55,8 @@ def _shingles(words: list[bytes]) -> np.ndarray:
     return (out ^ (out >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of each run of ``width`` values."""
-    done = 1
+def _widened(values: np.ndarray, done: int, width: int) -> np.ndarray:
+    """Minima of ``width`` rows, from those of ``done`` rows."""
     while done < width:
         step = min(done, width - done)
         values = np.minimum(values[:-step], values[step:])
@@ -95,23 +94,28 @@ class Scanner:
     def _matches(self, text: str) -> Iterator[tuple[str, float, int, int]]:
         words = _WORD.findall(text.lower().encode())
         hashes = _shingles(words)
-        for size, members in self.classes.items():
-            if not len(hashes):
-                return
-            width, step = min(len(hashes), size + size // 2), max(1, size // 2)
-            starts = np.unique(np.append(np.arange(0, len(hashes) - width + 1, step), len(hashes) - width))
-            near = {k: np.zeros(len(starts), bool) for k in members}
-            for band, factor in enumerate(self.factors):
-                least = _least(hashes * factor, width)[starts]
-                for k in members:
-                    near[k] |= least == self.minima[k, band]
-            for k in members:
-                best = (0.0, 0)
-                for s in starts[near[k]].tolist():
-                    held = {tuple(words[i : i + SHINGLE]) for i in range(s, s + width)}
-                    best = max(best, (len(held & self.texts[k]) / len(self.texts[k]), -s))
-                if best[0] >= LEAST:
-                    yield self.names[k], best[0], -best[1], width + SHINGLE - 1
+        if not len(hashes):
+            return
+        near: dict[int, set[int]] = {}
+        width = {size: min(len(hashes), size + size // 2) for size in self.classes}
+        # Long texts take fewer bands at once, which bounds the memory.
+        bands = max(1, min(BANDS, (1 << 21) // len(hashes)))
+        for band in range(0, BANDS, bands):
+            least, done = hashes[:, None] * self.factors[band : band + bands], 1
+            for size in sorted(self.classes):
+                least, done = _widened(least, done, width[size]), width[size]
+                starts = np.unique(np.append(np.arange(0, len(least), max(1, size // 2)), len(least) - 1))
+                for k in self.classes[size]:
+                    if len(hit := starts[(least[starts] == self.minima[k, band : band + bands]).any(axis=1)]):
+                        near.setdefault(k, set()).update(hit.tolist())
+        for k, starts in near.items():
+            long = width[1 << (len(self.shingles[k]) - 1).bit_length()]
+            best = (0.0, 0)
+            for s in starts:
+                held = {tuple(words[i : i + SHINGLE]) for i in range(s, s + long)}
+                best = max(best, (len(held & self.texts[k]) / len(self.texts[k]), -s))
+            if best[0] >= LEAST:
+                yield self.names[k], best[0], -best[1], long + SHINGLE - 1
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -79,15 +79,18 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
         at += 4
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives in a folder; revisits have no payload."""
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """All records of the archives in a folder, each payload checked against its header.
+
+    Revisits have no payload; without ``payloads`` the column is null throughout.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in RECORD.split(", ")]
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
         for batch in batches:
             for content in batch.column("content"):
-                rows = list(parse_archive(gzip.decompress(content.as_py())))
+                rows = [r if payloads else (*r[:-1], None) for r in parse_archive(gzip.decompress(content.as_py()))]
                 for k in range(0, len(rows), 1000):
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows[k : k + 1000], strict=True), kinds, strict=True)], names)
 
