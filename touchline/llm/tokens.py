@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import numpy as np
 
 #: Pieces a worker remembers before it starts anew.
-REMEMBERED = 1 << 21
+REMEMBERED = 3 << 19
 
 
 def encoder(tokenizer: str) -> Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]:
