@@ -13,6 +13,8 @@ chunks from at most two boundary rows per chunk.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,68 +69,69 @@ def label_tracks(
     poss_out: str = "_poss",
     event_out: str = "_event",
 ) -> DataFrame:
-    """Possession flags and event labels together, in three window levels.
+    """Possession flags and event labels together, from neighbouring rows of each track.
 
-    Window expressions that share a level are computed by one window operator over the
-    chunked tracks (one sort, no exchange), instead of one operator per expression.
+    What the rules ask of a row is packed into one integer, and windows only fetch that integer
+    from the few rows before and after. They share one sort of the chunked tracks, without an
+    exchange; their number grows with the frames that the rules look back or ahead.
     """
-    d = F.col(distance)
-    speed = F.col(ball_speed)
-    m = max(1, int(min_frames))
-    p = max(1, int(label_frames))
+    d, speed, frame = F.col(distance), F.col(ball_speed), F.col("frame_id")
+    m, p = max(1, int(min_frames)), max(1, int(label_frames))
+    track = Window.partitionBy(*CHUNKED_TRACK).orderBy("frame_id")
     rows = rows.withColumns({
-        "_n_here": F.count(F.lit(1)).over(_range(0, 0)),
-        "_n_prev": F.count(F.lit(1)).over(_range(-1, -1)),
+        "_prev": F.lag("frame_id", 1).over(track),
+        "_prev2": F.lag("frame_id", 2).over(track),
+        "_next": F.lead("frame_id", 1).over(track),
     })
-    clean = F.col("_n_here") == 1
-    plain = {"_clean": clean, "_link": clean & (F.col("_n_prev") == 1)}
+    clean = ~F.col("_prev").eqNullSafe(frame) & ~F.col("_next").eqNullSafe(frame)
+    linked = clean & F.col("_prev").eqNullSafe(frame - 1) & ~F.col("_prev2").eqNullSafe(F.col("_prev"))
     ordered = rule_priority(rules)
+    facts = {"link": linked}
     if radius is not None:
-        plain["_cand"] = clean & d.isNotNull() & (d <= f32(radius))
-    for i, rule in enumerate(ordered):
-        plain[f"_band{i}"] = F.coalesce(clean & (d >= f32(rule.band_low)) & (d <= f32(rule.band_high)), F.lit(False))
-        plain[f"_rel{i}"] = F.coalesce(
-            clean & (d >= f32(rule.leaving_distance)) & (speed >= f32(rule.ball_speed)), F.lit(False)
-        )
-    rows = rows.withColumns(plain)
-    level2 = {}
-    if radius is not None:
-        level2["_full"] = F.sum(F.col("_cand").cast("int")).over(_range(-(m - 1), 0)) == m
-    for i, rule in enumerate(ordered):
-        k = max(1, int(rule.lookahead))
-        level2[f"_r{i}"] = F.min(F.when(F.col(f"_rel{i}"), F.col("frame_id"))).over(_range(1, k))
-        level2[f"_b{i}"] = F.min(F.when(F.col(f"_band{i}"), F.col("frame_id"))).over(_range(1, k))
-        level2[f"_g{i}"] = F.min(F.when(~F.col("_link"), F.col("frame_id"))).over(_range(1, k))
-    if level2:
-        rows = rows.withColumns(level2)
-    label = None
+        facts["near"] = clean & (d <= f32(radius))
     for i, rule in enumerate(ordered):
-        starts = (
-            F.col(f"_band{i}")
-            & F.col(f"_r{i}").isNotNull()
-            & (F.col(f"_g{i}").isNull() | (F.col(f"_r{i}") < F.col(f"_g{i}")))
-            & (F.col(f"_b{i}").isNull() | (F.col(f"_b{i}") >= F.col(f"_r{i}")))
-        )
-        label = F.when(starts, F.lit(rule.name)) if label is None else label.when(starts, F.lit(rule.name))
-    rows = rows.withColumn("_start", label if label is not None else F.lit(None).cast("string"))
-    level3 = {}
+        facts[f"touch{i}"] = clean & (d >= f32(rule.band_low)) & (d <= f32(rule.band_high))
+        facts[f"gone{i}"] = clean & (d >= f32(rule.leaving_distance)) & (speed >= f32(rule.ball_speed))
+    place = {name: 1 << k for k, name in enumerate(facts)}
+    packed = reduce(lambda a, b: a + b, [F.when(fact, F.lit(place[n]).cast("bigint")).otherwise(F.lit(0)) for n, fact in facts.items()])
+    rows = rows.withColumn("_facts", packed)
+    ahead = max([m - 1 if radius is not None else 0, *[max(1, int(r.lookahead)) for r in ordered]])
+    behind = m - 1 if radius is not None else 0
+    rows = rows.withColumns(
+        {f"_a{j}": F.lead("_facts", j, 0).over(track) for j in range(1, ahead + 1)}
+        | {f"_b{j}": F.lag("_facts", j, 0).over(track) for j in range(1, behind + 1)}
+    )
+
+    def holds(j: int, *names: str) -> Column:
+        """Whether the row ``j`` rows on (before, if negative) has all of these facts."""
+        mask = sum(place[n] for n in names)
+        held = F.col("_facts" if j == 0 else f"_a{j}" if j > 0 else f"_b{-j}")
+        return held.bitwiseAND(F.lit(mask).cast("bigint")) == mask
+
+    out = {}
     if radius is not None:
-        level3[poss_out] = F.coalesce(F.max(F.col("_full").cast("int")).over(_range(0, m - 1)) == 1, F.lit(False))
-    if rules and p > 1:
-        level3["_newest"] = F.max(
-            F.when(F.col("_start").isNotNull(), F.struct(F.col("frame_id").alias("f"), F.col("_start").alias("l")))
-        ).over(_range(-(p - 1), 0))
-        level3["_last_gap"] = F.max(F.when(~F.col("_link"), F.col("frame_id"))).over(_range(-(p - 2), 0))
-    if level3:
-        rows = rows.withColumns(level3)
-    if rules and p > 1:
-        keep = F.col("_newest").isNotNull() & (
-            F.col("_last_gap").isNull() | (F.col("_newest.f") >= F.col("_last_gap"))
-        )
-        rows = rows.withColumn(event_out, F.when(keep, F.col("_newest.l")))
-    else:
-        rows = rows.withColumn(event_out, F.col("_start"))
-    return rows
+        after = before = F.lit(0)
+        for j in range(m - 1, 0, -1):
+            after = F.when(holds(j, "link", "near"), after + 1).otherwise(0)
+            before = F.when(holds(1 - j, "link") & holds(-j, "near"), before + 1).otherwise(0)
+        out[poss_out] = holds(0, "near") & (after + before + 1 >= m)
+    label = F.lit(None).cast("string")
+    for i, rule in reversed(list(enumerate(ordered))):
+        leaves = F.lit(False)
+        for j in range(max(1, int(rule.lookahead)), 0, -1):
+            leaves = holds(j, "link") & (holds(j, f"gone{i}") | (~holds(j, f"touch{i}") & leaves))
+        label = F.when(holds(0, f"touch{i}") & leaves, F.lit(rule.name)).otherwise(label)
+    out[event_out] = label
+    rows = rows.withColumns(out)
+    if ordered and p > 1:
+        # A label lasts while frames follow one another, until a newer one starts.
+        rows = rows.withColumns({f"_c{j}": F.lag(F.struct(F.col(event_out).alias("label"), holds(0, "link").alias("link")), j).over(track) for j in range(1, p)})
+        carried = F.lit(None).cast("string")
+        for j in range(p - 1, 0, -1):
+            link = holds(0, "link") if j == 1 else F.col(f"_c{j - 1}.link")
+            carried = F.when(link, F.coalesce(F.col(f"_c{j}.label"), carried))
+        rows = rows.withColumn(event_out, F.coalesce(F.col(event_out), carried))
+    return rows.drop("_prev", "_prev2", "_next", "_facts")
 
 
 def mark_run_bounds(rows: DataFrame, flag: str, start_out: str, end_out: str) -> DataFrame:
