@@ -142,24 +142,20 @@ def pitch_control(t: DataFrame) -> DataFrame:
     """Per frame, grid points each side reaches first and the mean home-minus-away gap.
 
     Each team's least distance to each of the 15 points is one aggregate column, so a frame
-    needs a single grouping of its rows, with no cross join against the grid.
+    needs a single grouping of its rows, with no cross join against the grid. The grid follows
+    the pitch size, which all rows of a match share.
     """
     x = F.col("player_x").cast("double")
     y = F.col("player_y").cast("double")
-    # Grid scale: the frame's largest pitch size, computed per frame first.
-    frame = Window.partitionBy(*FRAME)
-    rows = t.withColumn("_L", F.max("pitch_length").over(frame).cast("double")).withColumn(
-        "_W", F.max("pitch_width").over(frame).cast("double")
-    )
     aggs = []
     for i, fx in enumerate(GRID_FX):
         for j, fy in enumerate(GRID_FY):
-            px = F.lit(fx) * F.col("_L") / 2
-            py = F.lit(fy) * F.col("_W") / 2
+            px = F.lit(fx) * F.col("pitch_length").cast("double") / 2
+            py = F.lit(fy) * F.col("pitch_width").cast("double") / 2
             dist = planar_distance(x, y, px, py)
             for side in ("home", "away"):
                 aggs.append(F.min(F.when((F.col("team") == side) & x.isNotNull() & y.isNotNull(), dist)).alias(f"{side}_{i}_{j}"))
-    g = rows.groupBy(*FRAME).agg(*_label_cols(), *aggs)
+    g = t.groupBy(*FRAME).agg(*_label_cols(), *aggs)
     home_wins = [F.when(F.col(f"home_{i}_{j}") < F.col(f"away_{i}_{j}"), 1).otherwise(0) for i in range(5) for j in range(3)]
     away_wins = [F.when(F.col(f"away_{i}_{j}") < F.col(f"home_{i}_{j}"), 1).otherwise(0) for i in range(5) for j in range(3)]
     gaps = [F.col(f"home_{i}_{j}") - F.col(f"away_{i}_{j}") for i in range(5) for j in range(3)]

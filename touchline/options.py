@@ -70,7 +70,8 @@ class EventRule:
 class Switches:
     """Which derived columns the curated table carries."""
 
-    zones: bool = True
+    pitch_zone: bool = True
+    ball_zone: bool = True
     min_split: bool = True
     frame_bucket: bool = True
     player_ball_distance: bool = True
@@ -80,13 +81,15 @@ class Switches:
 
     @staticmethod
     def all_off() -> "Switches":
-        return Switches(False, False, False, False, False, False, False)
+        return Switches(False, False, False, False, False, False, False, False)
 
 
 @dataclass(frozen=True)
 class ColumnNames:
     """Output names of the renameable derived columns."""
 
+    pitch_zone: str = "pitch_zone"
+    ball_zone: str = "ball_zone"
     player_ball_distance: str = "player_ball_distance"
     has_ball_possession: str = "has_ball_possession"
     player_speed_band: str = "player_speed_band"

@@ -125,9 +125,10 @@ def output_columns(options: CurationOptions) -> list[Column]:
         out.append(speed_band(F.col("_pspeed"), options.speed_bands).alias(n.player_speed_band))
     out += [base["ball_x"], base["ball_y"], base["ball_z"], base["ball_speed"]]
     out += [F.col("pitch_length").cast("float").alias("pitch_length"), F.col("pitch_width").cast("float").alias("pitch_width")]
-    if s.zones:
-        out.append(flip_for_away(pitch_zone(F.col("_px"), F.col("_py"), cuts), F.col("team")).alias("pitch_zone"))
-        out.append(flip_for_away(pitch_zone(F.col("_bx"), F.col("_by"), cuts), F.col("team")).alias("ball_zone"))
+    if s.pitch_zone:
+        out.append(flip_for_away(pitch_zone(F.col("_px"), F.col("_py"), cuts), F.col("team")).alias(n.pitch_zone))
+    if s.ball_zone:
+        out.append(flip_for_away(pitch_zone(F.col("_bx"), F.col("_by"), cuts), F.col("team")).alias(n.ball_zone))
     if s.frame_bucket:
         out.append(frame_bucket(F.col("frame_id"), options.frames_per_bucket).alias(n.frame_bucket))
     if s.player_ball_distance:

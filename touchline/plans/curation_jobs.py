@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from touchline.operators.flatten import check_teams, chosen_frames, explode_players, narrow_columns
 from touchline.operators.replay import conform_curated as conform
-from touchline.options import CurationOptions, LandingLayout, Switches, minimal_options, standard_options
+from touchline.options import ColumnNames, CurationOptions, LandingLayout, Switches, minimal_options, standard_options, standard_rules
 from touchline.plans.curate import LandingTables, curate, sources_for, warehouse_order
 from touchline.session import checkpoint_dir
+from touchline.sources import frame_files
 from touchline.sources.landing import resolve_reference
 from touchline.tables import Store
 
@@ -45,9 +46,8 @@ def flatten_players(spark: SparkSession, folder: str) -> DataFrame:
 
 def pitch_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Team-relative pitch and ball zone of every player row."""
-    opts = CurationOptions(model="normalized", switches=Switches(zones=True, min_split=False, frame_bucket=False,
-                                                                 player_ball_distance=False, possession=False,
-                                                                 speed_band=False, events=False))
+    opts = CurationOptions(model="normalized", switches=Switches(min_split=False, frame_bucket=False, player_ball_distance=False,
+                                                                 possession=False, speed_band=False, events=False))
     return curated(spark, folder, opts).select(
         "opta_match_id", "team", "period", "frame_id", "opta_player_id", "player_id", "pitch_zone", "ball_zone"
     )
@@ -63,6 +63,35 @@ def curate_frames_minimal(spark: SparkSession, folder: str) -> DataFrame:
     return curated(spark, folder, minimal_options())
 
 
+#: Normalized rows under a club's own column names, with a wider and shorter notion of possession.
+TRACKED_POSSESSION = CurationOptions(
+    model="normalized",
+    switches=Switches(pitch_zone=False),
+    names=ColumnNames(ball_zone="tracked_ball_zone", player_speed_band="speed_band",
+                      player_ball_distance="distance_to_ball_m", has_ball_possession="is_in_possession"),
+    possession_radius=2.5,
+    possession_min_frames=2,
+    event_rules=standard_rules(),
+)
+
+
+def curate_configured(spark: SparkSession, folder: str, options: CurationOptions = TRACKED_POSSESSION) -> DataFrame:
+    """The curated table under the caller's own model, switches, column names and thresholds."""
+    return curated(spark, folder, options)
+
+
+def curate_files(spark: SparkSession, tracking_folder: str, metadata: DataFrame, options: CurationOptions | None = None) -> DataFrame:
+    """Curate every match from the frame files in ``tracking_folder``, whatever format each landed in.
+
+    Each match uses its readable Parquet file, else its JSON lines; a malformed line fails the run.
+    """
+    listing = frame_files.list_files(spark, tracking_folder)
+    layout = LandingLayout(tracking_folder=frame_files.folder_name(spark, tracking_folder))
+    sources = sources_for(LandingTables(None, listing, metadata), layout)
+    frames = frame_files.read_frames(spark, layout.tracking_folder, sources)
+    return curate(LandingTables(frames, listing, metadata), options or standard_options(), layout, sources=sources)
+
+
 def curate_one_match(spark: SparkSession, folder: str, match_id: int = 2599417) -> DataFrame:
     """One match's curated rows in warehouse order, reading only its chosen source file."""
     t = landing_tables(spark, folder)
