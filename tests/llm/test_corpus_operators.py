@@ -164,6 +164,16 @@ def test_licenses_are_found_wherever_they_stand(spark):
     assert {(r.doc_id, r.license) for r in got} == set(enumerate(licenses.NOTICES)) | {(94, "MIT")}
 
 
+def test_neighbouring_notices_are_all_found():
+    scanner = licenses.Scanner(licenses.NOTICES)
+    changed, exact = "Our work is licensed under the GNU General Public License, version {}.", "This work is licensed under the GNU General Public License, version {}."
+    for before in range(8):
+        found = lambda *notices: {m[0] for m in scanner.find(" ".join([*(f"w{i}" for i in range(before)), *notices, "and so on"]))}
+        assert found(changed.format(2), "Released under the MIT License.") == {"GPL-2.0", "MIT"}
+        assert found(exact.format(3), changed.format(2)) == {"GPL-2.0", "GPL-3.0"}
+        assert found(exact.format(3)) == {"GPL-3.0"}
+
+
 def test_empty_tables(spark):
     docs, pages = spark.createDataFrame([], DOCS), spark.createDataFrame([], "page_id long, url string, html string")
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -1,9 +1,9 @@
 """License notices inside documents.
 
-A document is looked at through overlapping windows about as long as a notice. The MinHash of a
-window's shingles is compared with those of the notices band by band; a window that agrees with a
-notice in any band is a candidate. Candidates are verified: the share of the notice's shingles that
-the window holds must reach the threshold.
+A document that holds enough of a notice's shingles is looked at through overlapping windows about
+as long as the notice. The MinHash of a window's shingles is compared with those of the notices band
+by band; a window that agrees with a notice in any band is a candidate. Candidates are verified: the
+share of the notice's shingles that lie together there must reach the threshold.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from touchline.llm.common import column
 
 #: Words in a shingle, and the share of a notice's shingles that a match needs.
 SHINGLE, LEAST = 5, 0.8
-#: Bands of one minimum each. A window holds at least half as many shingles of a match as it has in
-#: all, times ``LEAST``; so a notice is missed with a chance of under (1 - 0.4) ** 32, or 1 in 10 million.
+#: Bands of one minimum each. Of the shingles of a match and its window together, at least 0.32 are
+#: common to both; so a notice is missed with a chance of under (1 - 0.32) ** 32, or 1 in 200,000.
 BANDS = 32
 
 #: Short notices and the opening sentences of common licenses.
@@ -67,62 +67,121 @@ def _widened(values: np.ndarray, done: int, width: int) -> np.ndarray:
 class Scanner:
     """Finds notices in the words of a text."""
 
-    def __init__(self, notices: Mapping[str, str]):
-        words = {n: _WORD.findall(t.lower().encode()) for n, t in notices.items()}
-        if short := [n for n, w in words.items() if len(w) < SHINGLE]:
+    def __init__(self, notices: Mapping[str, str | tuple[str, ...]]):
+        forms = [(n, _WORD.findall(t.lower().encode())) for n, texts in notices.items() for t in ([texts] if isinstance(texts, str) else texts)]
+        if short := [n for n, w in forms if len(w) < SHINGLE]:
             raise ValueError(f"notices of fewer than {SHINGLE} words: {short}")
-        self.names = list(words)
-        self.shingles = [np.unique(_shingles(words[n])) for n in self.names]
-        self.texts = [{tuple(words[n][k : k + SHINGLE]) for k in range(len(words[n]) - SHINGLE + 1)} for n in self.names]
+        self.names = [n for n, _ in forms]
+        self.shingles = [np.unique(_shingles(w)) for _, w in forms]
+        self.sizes = np.array([len(s) for s in self.shingles])
+        #: Shingles that a match needs.
+        self.least = [next(c for c in range(int(LEAST * n), n + 1) if c / n >= LEAST) for n in self.sizes.tolist()]
+        #: All shingles, and the places among them of each notice's own, one notice after the other.
+        self.known = np.unique(np.concatenate(self.shingles))
+        self.members = np.searchsorted(self.known, np.concatenate(self.shingles))
         self.factors = np.arange(1, 2 * BANDS, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
         self.minima = np.stack([[(s * f).min() for f in self.factors] for s in self.shingles])
-        #: Notices by the power of two that their shingles fit into.
-        self.classes: dict[int, list[int]] = {}
-        for k, s in enumerate(self.shingles):
-            self.classes.setdefault(1 << (len(s) - 1).bit_length(), []).append(k)
+        #: The window size of each notice: the next power of two, or three quarters of it.
+        powers = [1 << (len(s) - 1).bit_length() for s in self.shingles]
+        self.classes = [p * 3 // 4 if p > 2 and n <= p * 3 // 4 else p for n, p in zip(self.sizes.tolist(), powers, strict=True)]
 
     def find(self, text: str) -> Iterator[tuple[str, float, int, int]]:
-        """License, containment, first word and number of words of the best window for each notice.
+        """License, containment, first word and number of words of the best match for each license.
 
         Of notices with much the same words that match in one place, only the closest is given.
         """
-        found = sorted(self._matches(text), key=lambda m: (-m[1], m[2], m[0]))
-        for k, (name, share, first, count) in enumerate(found):
-            if not any(s > share and f < first + count and first < f + c for _, s, f, c in found[:k]):
-                yield name, share, first, count
-
-    def _matches(self, text: str) -> Iterator[tuple[str, float, int, int]]:
         words = _WORD.findall(text.lower().encode())
         hashes = _shingles(words)
         if not len(hashes):
             return
+        place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        common = self.known[place] == hashes
+        if not common.any():
+            return
+        held = np.zeros(len(self.known), bool)
+        held[place[common]] = True
+        held = np.add.reduceat(held[self.members].astype(np.int64), np.cumsum(self.sizes) - self.sizes)
+        possible = np.flatnonzero(held >= self.least).tolist()
+        yield from self._closest(hashes, self._near(hashes, possible)) if possible else ()
+
+    def _near(self, hashes: np.ndarray, possible: list[int]) -> dict[int, np.ndarray]:
+        """Positions of each notice's shingles in the windows that agree with it in a band."""
         near: dict[int, set[int]] = {}
-        width = {size: min(len(hashes), size + size // 2) for size in self.classes}
+        sizes = sorted({self.classes[k] for k in possible})
+        width = {size: min(len(hashes), size + size // 2) for size in sizes}
         # Long texts take fewer bands at once, which bounds the memory.
         bands = max(1, min(BANDS, (1 << 21) // len(hashes)))
         for band in range(0, BANDS, bands):
             least, done = hashes[:, None] * self.factors[band : band + bands], 1
-            for size in sorted(self.classes):
+            for size in sizes:
                 least, done = _widened(least, done, width[size]), width[size]
                 starts = np.unique(np.append(np.arange(0, len(least), max(1, size // 2)), len(least) - 1))
-                for k in self.classes[size]:
-                    if len(hit := starts[(least[starts] == self.minima[k, band : band + bands]).any(axis=1)]):
+                for k in possible:
+                    if self.classes[k] == size and len(hit := starts[(least[starts] == self.minima[k, band : band + bands]).any(axis=1)]):
                         near.setdefault(k, set()).update(hit.tolist())
+        out = {}
         for k, starts in near.items():
-            long = width[1 << (len(self.shingles[k]) - 1).bit_length()]
-            best = (0.0, 0)
+            edges = np.zeros(len(hashes) + 1, np.int64)
             for s in starts:
-                held = {tuple(words[i : i + SHINGLE]) for i in range(s, s + long)}
-                best = max(best, (len(held & self.texts[k]) / len(self.texts[k]), -s))
-            if best[0] >= LEAST:
-                yield self.names[k], best[0], -best[1], long + SHINGLE - 1
+                edges[s] += 1
+                edges[s + width[self.classes[k]]] -= 1
+            out[k] = np.flatnonzero((np.cumsum(edges[:-1]) > 0) & np.isin(hashes, self.shingles[k]))
+        return out
 
+    def _closest(self, hashes: np.ndarray, near: dict[int, np.ndarray]) -> Iterator[tuple[str, float, int, int]]:
+        """The best match of each license, leaving out what a closer match explains.
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        The match with the most shingles comes first and takes its positions in the text; a notice
+        matches again only where most of its shingles are still free.
+        """
+        free = np.ones(len(hashes), bool)
+        given = set()
+        found = {k: m for k, at in near.items() if (m := self._best(hashes, at, free, k))}
+        while found:
+            top = max((m[0], m[0] / self.sizes[k]) for k, m in found.items())
+            equal = [k for k, m in found.items() if (m[0], m[0] / self.sizes[k]) == top]
+            taken = []
+            for k in equal:
+                count, spans = found[k]
+                if self.names[k] not in given:
+                    given.add(self.names[k])
+                    first, last = spans[0]
+                    yield self.names[k], count / int(self.sizes[k]), first, last - first + SHINGLE
+                taken += [near[k][np.searchsorted(near[k], first) : np.searchsorted(near[k], last, "right")] for first, last in spans]
+            free[np.concatenate(taken)] = False
+            found = {k: m for k in found if (m := self._best(hashes, near[k], free, k))}
+
+    def _best(self, hashes: np.ndarray, at: np.ndarray, free: np.ndarray, k: int) -> tuple[int, list[tuple[int, int]]] | None:
+        """The most shingles of a notice that lie together, and the first and last position of each
+        separate place that holds so many."""
+        if not free[at].any():
+            return None
+        reach = self.classes[k] + self.classes[k] // 2
+        places, names, unused = at.tolist(), hashes[at].tolist(), free[at].tolist()
+        counts: dict[int, int] = {}
+        most, spans, low, left = self.least[k], [], 0, 0
+        for high, name in enumerate(names):
+            counts[name] = counts.get(name, 0) + 1
+            left += unused[high]
+            while places[high] - places[low] >= reach or counts[names[low]] > 1:
+                counts[names[low]] -= 1
+                if not counts[names[low]]:
+                    del counts[names[low]]
+                left -= unused[low]
+                low += 1
+            if len(counts) >= most and 2 * left > high - low + 1:
+                if len(counts) > most or not spans:
+                    most, spans = len(counts), []
+                if not spans or places[low] > spans[-1][1]:
+                    spans.append((places[low], places[high]))
+        return (most, spans) if spans else None
+
+
+def find_licenses(docs: DataFrame, notices: Mapping[str, str | tuple[str, ...]] = NOTICES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """A row for each document and license whose notice it holds.
 
-    ``containment`` is the share of the notice's five-word shingles in the best window; ``first_word``
-    and ``n_words`` say where the window lies. Case and punctuation don't count. Documents without a
+    ``containment`` is the share of the notice's five-word shingles in the best match; ``first_word``
+    and ``n_words`` say where that lies. A license may have several notices. Case and punctuation don't count. Documents without a
     notice, null and empty ones among them, give no row; repeated rows are each reported.
     """
     scanner = Scanner(notices)
