@@ -158,10 +158,29 @@ def test_fingerprints_survive_edits(docs):
 
 def test_licenses_are_found_wherever_they_stand(spark):
     filler = " ".join(f"w{i}" for i in range(400))
-    rows = [(i, f"{filler[: 37 * i]} {n.upper()} {filler}") for i, n in enumerate(licenses.NOTICES.values())]
-    rows += [(90, None), (91, ""), (92, filler), (93, "Released under"), (94, "released under THE mit license")]
+    notices = [(license, n) for license, texts in licenses.NOTICES.items() for n in texts]
+    rows = [(i, f"{filler[: 37 * i]} {n.upper()} {filler}") for i, (_, n) in enumerate(notices)]
+    rows += [(900, None), (901, ""), (902, filler), (903, "Released under"), (904, "released under THE mit license")]
     got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license) for r in got} == set(enumerate(licenses.NOTICES)) | {(94, "MIT")}
+    assert {(r.doc_id, r.license) for r in got} == {(i, license) for i, (license, _) in enumerate(notices)} | {(904, "MIT")}
+
+
+@pytest.mark.parametrize(
+    ("license", "notice"),
+    [
+        ("GPL-3.0", "# Frob is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."),
+        ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+        ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+        ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+        ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details."),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-NC-SA-3.0", "<a href='https://creativecommons.org/licenses/by-nc-sa/3.0/'>Some rights reserved</a>"),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ],
+)
+def test_notices_as_projects_write_them(license, notice):
+    found = licenses.Scanner(licenses.NOTICES).find(f"Copyright 2020 the authors. {notice} More text follows here.")
+    assert [m[0] for m in found] == [license]
 
 
 def test_neighbouring_notices_are_all_found():

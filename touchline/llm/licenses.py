@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 from zlib import crc32
 
 import numpy as np
@@ -24,21 +25,49 @@ SHINGLE, LEAST = 5, 0.8
 #: common to both; so a notice is missed with a chance of under (1 - 0.32) ** 32, or 1 in 200,000.
 BANDS = 32
 
-#: Short notices and the opening sentences of common licenses.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+_VERBS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
+
+
+def _read(name: str) -> str:
+    return (files("touchline.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+def _gnu(kind: str, version: str, *texts: str) -> tuple[str, ...]:
+    """Short forms and file headers of a GNU license, with its title and the given full texts."""
+    name, short = f"GNU {kind}General Public License", {"": "GPL", "Lesser ": "LGPL", "Library ": "LGPL", "Affero ": "AGPL"}[kind]
+    major = version.removesuffix(".0")
+    header = "This {} is free software: you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    forms = [f"This work is licensed under the {name}, version {major}.", *[header.format(work, name, major) for work in ("program", "library")]]
+    forms += [f"{verb} the {called}" for verb in _VERBS for called in (f"{name} version {major}", f"{name} v{version}", f"{name} v{major}", f"{short} version {major}", f"{short} v{major}")]
+    return (*forms, f"licensed under {short}-{version}", f"SPDX-License-Identifier: {short}-{version}", *texts)
+
+
+def _creative_commons(kind: str, version: str) -> tuple[str, ...]:
+    words = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives" if version == "4.0" else "NoDerivs"}
+    name = f"Creative Commons {'-'.join(words[k] for k in kind.split('-'))} {version}"
+    scope = {"4.0": "International", "3.0": "Unported"}.get(version, "Generic")
+    links = f"creativecommons.org/licenses/{kind}/{version}"
+    return (*[f"{verb} CC {kind} {version}." for verb in _VERBS], f"{name} {scope} License", f"{name} {scope} Public License", f"{name} License", links)
+
+
+#: Short forms, file headers and full texts of common licenses.
+NOTICES: dict[str, tuple[str, ...]] = {
+    "Apache-2.0": (*[f"{verb} the {name}" for verb in _VERBS for name in ("Apache License, Version 2.0.", "Apache License 2.0", "Apache 2.0 License")], "SPDX-License-Identifier: Apache-2.0", _read("Apache-2.0")),
+    "MIT": (*[f"{verb} the MIT License." for verb in _VERBS], "The MIT License (MIT) Copyright", _read("MIT").partition(" (the ")[0], _read("MIT")),
+    "GPL-1.0": _gnu("", "1.0", _read("GPL-1")),
+    "GPL-2.0": _gnu("", "2.0", _read("GPL-2")),
+    "GPL-3.0": _gnu("", "3.0", _read("GPL-3")),
+    "LGPL-2.0": _gnu("Library ", "2.0", _read("LGPL-2")),
+    "LGPL-2.1": _gnu("Lesser ", "2.1", _read("LGPL-2.1")),
+    "LGPL-3.0": _gnu("Lesser ", "3.0", _read("LGPL-3")),
+    # The Affero license is the general one but for its name and a section.
+    "AGPL-3.0": _gnu("Affero ", "3.0", re.sub(r"(?i)gnu\s+general", "GNU Affero General", _read("GPL-3"))),
+    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1", _read("MPL-1.1")),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", *[f"{verb} the Mozilla Public License {v}" for verb in _VERBS for v in ("2.0", "version 2.0")], "SPDX-License-Identifier: MPL-2.0", _read("MPL-2.0")),
+    "BSD": (*[f"{verb} the {name}" for verb in _VERBS for name in ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License")], _read("BSD").partition(":")[0], _read("BSD")),
+    "ISC": (*[f"{verb} the ISC License" for verb in _VERBS], _read("ISC").partition(", provided")[0], _read("ISC")),
+    "CC0-1.0": ("creativecommons.org/publicdomain/zero/1.0", "CC0 1.0 Universal Public Domain Dedication", _read("CC0-1.0")),
+    **{f"CC-{kind}-{version}": _creative_commons(kind, version) for version in ("4.0", "3.0", "2.5", "2.0") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
 }
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
