@@ -56,6 +56,14 @@ def test_cut_repeats_matches_a_direct_search(spark, monkeypatch, length, slice_b
     assert sorted((-1 if r.doc_id is None else r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in got.collect()) == cut_directly(rows, length)
 
 
+def test_passages_that_go_on_differently_stay_whole(spark):
+    # Made-up endings, searched for so that the hashes of the texts agree in their upper 32 bits.
+    endings = [("hwhhzqgtcxrd", "aszgfgwpmfcx"), ("wzadjtusyifl", "ghrxoovjgegu"), ("jwnadcqekyuf", "hbdfzncdrlbi")]
+    for pair in endings:
+        rows = [(i, "The committee met again on the first Monday. " + end) for i, end in enumerate(pair)]
+        assert [r.n_removed for r in suffix_dedup.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0, 0]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.cut_repeats(empty).count() == 0

@@ -40,7 +40,7 @@ TASK_BYTES = 1 << 25
 #: Runs with one sampled name are compared in one task up to this number, and by window beyond it.
 TOGETHER = 1 << 16
 
-FIELDS = (("home", "<u8"), ("name", "<u4"), ("doc", "<i8"), ("tag", "<i4"), ("start", "<u4"), ("stop", "<u4"))
+FIELDS = (("home", "<u8"), ("name", "<u8"), ("doc", "<i8"), ("tag", "<i4"), ("start", "<u4"), ("stop", "<u4"))
 SPAN = "doc long, tag int, start long, stop long, home long, state int"
 #: States of a span: repeated for certain; to be compared with its sampled name's other runs; the same, by window.
 SURE, CLOSE, SPREAD = 0, 1, 2
@@ -221,7 +221,7 @@ def _name_runs(length: int, tasks: int):
                 if found:
                     start, last, home, name = (np.concatenate(x) for x in zip(*found, strict=True))
                     row = np.searchsorted(bounds, start, "right") - 1
-                    yield from _dealt({"home": home, "name": (name >> np.uint64(32)).astype(np.uint32), "doc": doc[row], "tag": tag[row], "start": start - bounds[row], "stop": last - bounds[row] + length}, tasks, "home")
+                    yield from _dealt({"home": home, "name": name, "doc": doc[row], "tag": tag[row], "start": start - bounds[row], "stop": last - bounds[row] + length}, tasks, "home")
 
     return run
 
@@ -249,7 +249,7 @@ def _name_windows(length: int, tasks: int):
                     if a < b:
                         name[a:b] = Names(data[s : min(s + SLICE + length - 1, bounds[j])], length).of(length, place[a:b] - s)
                 near = np.repeat(np.where(state[of] == CLOSE, home[of], 0).view(np.uint64), count)[order]
-                yield from _dealt({"home": name, "name": np.zeros(len(at), np.uint32), "doc": doc[row], "tag": tag[row], "start": at, "stop": at + length, "task": np.where(near > 0, near, name)}, tasks, "task")
+                yield from _dealt({"home": name, "name": np.zeros(len(at), np.uint64), "doc": doc[row], "tag": tag[row], "start": at, "stop": at + length, "task": np.where(near > 0, near, name)}, tasks, "task")
 
     return run
 
