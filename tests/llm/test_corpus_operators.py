@@ -90,6 +90,22 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
     assert all(bytes(r.payload) == (long if r.page_id == 7 else "short" if r.page_id in (4, 5) else other if r.page_id == 8 else "").encode() for r in got if r.record_type == "response")
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body>",
+        "<head><title>T</title><style>p {}</style>",
+        "<svg class=icon viewBox='0 0 1 1'/>",
+        "<svg><svg><text>a</text></svg><text>b</text></svg>",
+        "<svg/><svg><text>a</text></svg>",
+        "<button>",
+    ],
+)
+def test_missing_end_tags_hide_no_text(start):
+    article = "<article><p>The river rose by two metres during the night and reached the old mill.</p></article>"
+    assert [t for t, _ in article_text.blocks(start + article + "<svg><text>c</text></svg>")] == ["The river rose by two metres during the night and reached the old mill."]
+
+
 def test_article_is_told_from_its_surroundings(spark):
     page = "<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class='ad'>Buy this.</div><article><h1>A &amp; B</h1><p>One\n  <b>two</b> three<br>four<p>Short.</article><section id=comments><p>Nice text, I liked it very much indeed.</p></section><footer>&copy; me</footer>"
     rows = [(1, page), (2, None), (3, ""), (4, "<article><p>cut off <script>var a = '<p>no</p>'")]

@@ -17,15 +17,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-#: Elements whose content is never text for readers.
-_SILENT = r"script|style|noscript|template|svg|iframe|head|select|textarea|button|object|canvas"
+#: Elements whose content is never text for readers: up to the end of the page if the end tag is
+#: missing, and only where the element has an end tag. All else in a page's head is free of text.
+_RAW, _SILENT = r"script|style", r"title|noscript|template|svg|iframe|select|textarea|button|object|canvas"
 #: Elements inside a block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold an article, those that never do, and neutral ones that a class or id may explain.
 _ARTICLE, _OTHER = frozenset(("article", "main")), frozenset(("nav", "header", "footer", "aside", "form", "menu", "dialog"))
 _NEUTRAL = frozenset(("div", "section", "ul", "ol", "table", "p", "figure"))
 _HINT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-_TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|$)|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+#: What a silent element holds: anything but its own tags, or a whole element of its kind.
+_INSIDE = r"[^<]++|<(?!/?(?P=silent)\b)"
+_TOKEN = re.compile(
+    rf"<!--.*?(?:-->|$)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|$)|<svg\b[^>]*/>"
+    rf"|<(?P<silent>{_SILENT})\b[^>]*>(?:{_INSIDE}|<(?P=silent)\b[^>]*/>|<(?P=silent)\b[^>]*>(?:{_INSIDE})*+</(?P=silent)\s*>)*+</(?P=silent)\s*>"
+    r"|<!\[CDATA\[|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S | re.I,
+)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "in_article", "in_other")
@@ -65,17 +73,17 @@ def blocks(page: str) -> list[tuple[str, tuple[int, float, bool, bool]]]:
             if links:
                 linked.append(parts[-1])
         at = tag.end()
-        name = (tag[3] or "").lower()
+        name = (tag["name"] or "").lower()
         if not name:
             continue
         if name in _INLINE:
-            links = max(0, links + (-1 if tag[2] else 1)) if name == "a" else links
+            links = max(0, links + (-1 if tag["end"] else 1)) if name == "a" else links
             continue
         close()
         links = 0
         if name not in _ARTICLE and name not in _OTHER and name not in _NEUTRAL:
             continue
-        if tag[2]:
+        if tag["end"]:
             # An end tag closes what was left open inside its element, and nothing if there is none.
             places = [k for k, (n, _, _) in enumerate(around) if n == name]
             if places:
@@ -83,7 +91,7 @@ def blocks(page: str) -> list[tuple[str, tuple[int, float, bool, bool]]]:
         else:
             if name == "p" and around and around[-1][0] == "p":
                 around.pop()
-            hints = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[4]))
+            hints = " ".join(a or b or c for a, b, c in _NAMED.findall(tag["attributes"]))
             around.append((name, name in _ARTICLE, name in _OTHER or (name not in _ARTICLE and bool(_HINT.search(hints)))))
     if at < len(page):
         parts.append(page[at:])
