@@ -90,6 +90,16 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
     assert all(bytes(r.payload) == (long if r.page_id == 7 else "short" if r.page_id in (4, 5) else other if r.page_id == 8 else "").encode() for r in got if r.record_type == "response")
 
 
+@pytest.mark.parametrize("wrapper", ["has-sidebar", "no-sidebar", "header-fixed", "sidebar", "layout with-comments"])
+def test_wrappers_do_not_hide_the_article(wrapper):
+    text = "The river rose by two metres during the night and reached the old mill."
+    comments = "<section id=comments><article><p>Nice text, I liked it very much indeed and will read it again.</p></article></section>"
+    page = f"<div class='{wrapper}'><div class=menu><a href=/>Home</a></div><article><p>{text}</p></article>{comments}</div>"
+    assert article_text.main_text(page, article_text.train_tree(*article_text.labelled_blocks())) == text
+    if wrapper != "sidebar":
+        assert article_text.main_text(page.replace("article>", "div>"), article_text.train_tree(*article_text.labelled_blocks())) == text
+
+
 @pytest.mark.parametrize(
     "start",
     [

@@ -17,6 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+#: Classes that tell what a wrapper has or how it is laid out, not what it is.
+_LAYOUT = re.compile(r"^(?:has|no|not|with|without|show|hide|enable|disable|supports?|layout|content-sidebar)[_-]|^content-sidebar$|[_-](?:fixed|sticky|static|visible|enabled|disabled|open|closed|on|off|layout|page)$", re.I)
+#: Hints at lists whose entries may be articles of their own, but never the page's.
+_LISTED = re.compile(r"comment|disqus|related|repl(?:y|ies)|promo|sponsor|advert", re.I)
 #: Elements whose content is never text for readers: up to the end of the page if the end tag is
 #: missing, and only where the element has an end tag. All else in a page's head is free of text.
 _RAW, _SILENT = r"script|style", r"title|noscript|template|svg|iframe|select|textarea|button|object|canvas"
@@ -48,22 +52,33 @@ LABELLED = (
     "<article>[[<h1>Cut short</h1><p>This page breaks off before its article ends.</p><p>Last</p>]]",
     "<div>[[<p>The whole page is one long paragraph that tells a story without any frame around it.</p>]]</div>",
     "<article>[[<p>One.</p><p><a href=/l>Read the full report of the year</a>.</p>]]<aside><p>More stories that our readers liked this week, picked by hand for you.</p></aside>[[<p>End.</p>]]</article><div class=related><a href=/r>Another story</a></div>",
+    "<div class='wrap has-sidebar header-fixed'><div class=header><a href=/>The Gazette</a></div><div class=text>[[<h1>A new ferry</h1><p>The ferry crosses the strait four times a day and carries sixty cars on each trip.</p><p>Tickets are sold on board.</p>]]</div><div class=sidebar><p>Plan your next trip with our free map of all the islands in the north.</p></div></div>",
+    "<div class='page sidebar'><article>[[<h1>Bread</h1><p>Knead the dough for ten minutes and let it rest in a warm place until it has doubled.</p><p>Bake it.</p>]]</article><section class=comments><article><p>I tried this on Sunday and the whole family asked for more of it.</p></article></section></div>",
 )
 
 
+def _hint(attributes: str) -> int:
+    """2 if a class, id or role names a list of comments, teasers and the like, 1 if it names
+    something else beside the article, and 0 if it does neither."""
+    names = [n for found in _NAMED.findall(attributes) for n in "".join(found).split() if _HINT.search(n) and not _LAYOUT.search(n)]
+    return 2 if any(map(_LISTED.search, names)) else int(bool(names))
+
+
 def blocks(page: str) -> list[tuple[str, tuple[int, float, bool, bool]]]:
     """Text of each block of a page in order, with its words, link density and surroundings."""
     out: list[tuple[str, tuple[int, float, bool, bool]]] = []
     parts: list[str] = []
     linked: list[str] = []
-    around: list[tuple[str, bool, bool]] = []
+    # Open elements, each with what holds inside it: in an article, in another element, and the hint.
+    around: list[tuple[str, bool, bool, int]] = []
     at, links = 0, 0
 
     def close() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
             count = len(html.unescape(" ".join(linked)).split())
-            out.append((" ".join(words), (len(words), min(1.0, count / len(words)), any(a for _, a, _ in around), any(o for _, _, o in around))))
+            _, article, other, hint = around[-1] if around else ("", False, False, 0)
+            out.append((" ".join(words), (len(words), min(1.0, count / len(words)), article, other or hint > 0)))
         parts.clear()
         linked.clear()
 
@@ -85,14 +100,19 @@ def blocks(page: str) -> list[tuple[str, tuple[int, float, bool, bool]]]:
             continue
         if tag["end"]:
             # An end tag closes what was left open inside its element, and nothing if there is none.
-            places = [k for k, (n, _, _) in enumerate(around) if n == name]
+            places = [k for k, (n, *_) in enumerate(around) if n == name]
             if places:
                 del around[places[-1] :]
         else:
             if name == "p" and around and around[-1][0] == "p":
                 around.pop()
-            hints = " ".join(a or b or c for a, b, c in _NAMED.findall(tag["attributes"]))
-            around.append((name, name in _ARTICLE, name in _OTHER or (name not in _ARTICLE and bool(_HINT.search(hints)))))
+            _, article, other, hint = around[-1] if around else ("", False, False, 0)
+            if name in _ARTICLE:
+                # An article outweighs what its wrappers are called, unless it is an entry of a list.
+                article, hint = True, 2 if hint == 2 else 0
+            else:
+                other, hint = other or name in _OTHER, max(hint, _hint(tag["attributes"]))
+            around.append((name, article, other, hint))
     if at < len(page):
         parts.append(page[at:])
     close()
