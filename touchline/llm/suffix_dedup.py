@@ -1,10 +1,9 @@
-"""Repeated passages across documents, found by prefix doubling.
+"""Repeated passages across documents, found by hashes of sampled positions and of whole windows.
 
 Every byte position has a name for the string of each length that starts there. Names of
 length ``2 m`` come from the pair of names at ``p`` and ``p + m``, so a handful of steps reaches
-the wanted length. A suffix array ranks positions by sorting such pairs and drops a position as
-soon as its rank is unique; here Spark deals the (name, position) pairs out by name and they are
-sorted at two lengths:
+the wanted length. These names are rolling hashes, computed where the text is. Spark deals the (name,
+position) pairs out by name, and they are sorted at two lengths:
 
 1. at two fifths of the wanted length, for a sample of positions. The sample keeps, of every
    window of the wanted length, the position with the smallest name. It depends on the window's
