@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import article_text, licenses, mixing, packing, phrases, quality_rules, simhash, suffix_dedup, token_files, warc
+from touchline.llm import article_text, collocations, licenses, mixing, packing, phrases, quality_rules, simhash, suffix_dedup, token_files, toxicity, warc
 from touchline.llm.common import scratch_folder, staged
 from touchline.tables import read_table
 
@@ -85,3 +85,18 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from two thirds of the labels.
+
+    The other third (``held_out``) is left for measuring how well the scores hold.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
