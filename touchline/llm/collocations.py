@@ -86,7 +86,8 @@ def _frequent_pairs(rows: DataFrame, least: int) -> np.ndarray:
     pairs = rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     bit = F.shiftrightunsigned("pair", 64 - TABLE_BITS)
     bits = F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))"))
-    cells = pairs.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("cell")).agg(bits.alias("bits")).toArrow()
+    cells = pairs.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("cell")).agg(bits.alias("bits"))
+    cells = staged(cells, "frequent-pairs").toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
     table[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
     return table.view(np.uint64)
@@ -129,11 +130,14 @@ def phrase_counts(edges: DataFrame, least: int) -> DataFrame:
 
     ``passed`` is true for a phrase that every occurrence continues with the same word.
     """
-    words = F.split("phrase", " ")
-    begins = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: F.struct(_part("words", 1, k).alias("phrase"), k.alias("size"), F.get("words", k).alias("next")))
-    nodes = edges.withColumn("words", words).select("lang", "n", F.inline(begins))
-    flow = nodes.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.min("next").alias("low"), F.max("next").alias("high"), F.bool_or(F.col("next").isNull()).alias("ends"))
-    return flow.where(F.col("n") >= least).select("lang", "phrase", "size", "n", (~F.col("ends") & (F.col("low") == F.col("high"))).alias("passed"))
+    edges = edges.withColumn("size", F.size(F.split("phrase", " ")))
+    # Where an edge goes on from a node shows in the hash of the phrase that is one word longer.
+    begins = F.expr(f"""transform(sequence(1, least(size, {LONGEST - 1})), k -> struct(
+        substring_index(phrase, ' ', k) as node, k as k, if(k < size, xxhash64(substring_index(phrase, ' ', k + 1)), null) as next))""")
+    nodes = edges.select("lang", "n", F.inline(begins))
+    flow = nodes.groupBy("lang", "node", "k").agg(F.sum("n").alias("n"), F.min("next").alias("low"), F.max("next").alias("high"), F.count_if(F.col("next").isNull()).alias("ends"))
+    flow = flow.where(F.col("n") >= least).select("lang", F.col("node").alias("phrase"), F.col("k").alias("size"), "n", ((F.col("ends") == 0) & (F.col("low") == F.col("high"))).alias("passed"))
+    return flow.unionAll(edges.where((F.col("size") == LONGEST) & (F.col("n") >= least)).select("lang", "phrase", "size", "n", F.lit(False).alias("passed")))
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, share: int = 80, text: str = "text", lang: str = "lang") -> DataFrame:
