@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from touchline.functions.ids import player_key
 from touchline.operators import analytics as A
 from touchline.operators import sequences as seq
-from touchline.options import shipped_rule, standard_options
-from touchline.plans.curation_jobs import curated
+from touchline.operators.event_feed import sync_events, tagged_frames
+from touchline.operators.joins import sized_broadcast
+from touchline.options import Switches, shipped_rule, standard_options
+from touchline.plans.curate import LandingTables, curate, sources_for
+from touchline.plans.curation_jobs import LAYOUT, curated, landing_tables
+from touchline.session import cut_lineage
+from touchline.tables import Store
 
 CHUNK = standard_options().frames_per_chunk
 
@@ -184,7 +189,6 @@ def possession_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tags(spark: SparkSession, folder: str, t: DataFrame) -> DataFrame:
     from touchline.operators.accuracy import clean_tags
-    from touchline.tables import Store
 
     return clean_tags(Store(spark, folder).event_tags, t.select("opta_match_id").distinct())
 
@@ -197,6 +201,20 @@ def event_detection_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return detection_accuracy(event_log_of(t), _tags(spark, folder, t))
 
 
+def sync_event_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each analysts' tag with the touch it means; only the frames around tags are read in full and curated."""
+    t = landing_tables(spark, folder)
+    tags = Store(spark, folder).event_tags
+    sources = sources_for(t, LAYOUT).join(tags.select("opta_match_id").distinct(), "opta_match_id", "left_semi")
+    near = tagged_frames(tags).join(sources.select("opta_match_id", F.col("chosen_path").alias("source_path")), "opta_match_id")
+    near = near.select("source_path", "period", F.col("frame_id").alias("frameIdx")).distinct()
+    options = standard_options()
+    frames = t.frames.join(sized_broadcast(near, options.max_broadcast_rows), ["source_path", "period", "frameIdx"], "left_semi")
+    # Nothing here depends on neighbouring frames, so the track labels are left out.
+    options = options.with_(switches=Switches(possession=False, events=False))
+    return sync_events(tags, cut_lineage(curate(LandingTables(frames, t.listing, t.metadata), options, LAYOUT, sources=sources)))
+
+
 def calibrate_event_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Per label, the leaving distance and ball speed that best reproduce the tags (F1)."""
     from touchline.operators.accuracy import calibrate, touch_reach

@@ -294,6 +294,37 @@ SELECT v.path, v.opta_match_id, v.length, v.is_valid,
 FROM v LEFT JOIN counts ON counts.source_path = v.path
 """
 
+FILL_FRAMES_SQL = "WITH c AS (" + CANDIDATES_SQL + "), a AS (" + AUDIT_SQL + "), s AS (" + CHOSEN_SOURCES_SQL + """),
+records AS (
+  SELECT DISTINCT c.opta_match_id, c.path <> s.chosen_path AS is_filled, c.format, c.has_g_prefix, f.*
+  FROM tracking_frames f JOIN c ON c.path = f.source_path JOIN s ON s.opta_match_id = c.opta_match_id AND s.chosen_path IS NOT NULL
+  WHERE c.path NOT IN (SELECT path FROM a WHERE NOT is_valid)
+)
+SELECT * EXCLUDE (format, has_g_prefix) FROM records r WHERE NOT EXISTS (
+  SELECT 1 FROM records e WHERE e.opta_match_id = r.opta_match_id AND e.period = r.period AND e.frameIdx = r.frameIdx
+    AND (e.is_filled, CASE e.format WHEN 'parquet' THEN 0 WHEN 'jsonl' THEN 1 ELSE 2 END, e.has_g_prefix, e.source_path)
+      < (r.is_filled, CASE r.format WHEN 'parquet' THEN 0 WHEN 'jsonl' THEN 1 ELSE 2 END, r.has_g_prefix, r.source_path))
+"""
+
+SYNC_EVENTS_SQL = _over_curated("""
+, keyed AS (
+  SELECT *, COALESCE(player_id, CAST(opta_player_id AS VARCHAR), CAST(player_number AS VARCHAR), '__unknown_player__') AS player_key FROM curated
+), near AS (
+  SELECT t.tag_id, k.*, row_number() OVER (PARTITION BY t.tag_id
+    ORDER BY k.player_ball_distance, abs(k.frame_id - t.frame_id), k.frame_id, k.player_key) AS place
+  FROM event_tags t JOIN keyed k ON k.opta_match_id = t.opta_match_id AND k.period = t.period AND k.team = t.team
+    AND k.frame_id BETWEEN t.frame_id - 2 AND t.frame_id + 2 AND k.player_ball_distance IS NOT NULL
+    AND (t.opta_player_id IS NULL OR t.opta_player_id = k.opta_player_id)
+), touch AS (
+  SELECT n.*, (SELECT min(sqrt(power(CAST(o.player_x AS DOUBLE) - CAST(n.player_x AS DOUBLE), 2) + power(CAST(o.player_y AS DOUBLE) - CAST(n.player_y AS DOUBLE), 2)))
+    FROM curated o WHERE o.opta_match_id = n.opta_match_id AND o.period = n.period AND o.frame_id = n.frame_id AND o.team <> n.team) AS nearest_opponent_m
+  FROM near n WHERE place = 1
+)
+SELECT t.tag_id, t.opta_match_id, t.period, lower(trim(t.tag, ' ' || chr(9) || chr(10) || chr(13))) AS label, k.frame_id AS touch_frame, k.player_key, k.player_name,
+  k.player_x, k.player_y, k.pitch_zone, k.player_ball_distance, k.ball_speed, k.nearest_opponent_m
+FROM event_tags t LEFT JOIN touch k USING (tag_id)
+""")
+
 FRAME_QUALITY_SQL = r"""
 WITH d AS (SELECT source_path, period, frameIdx, count(*) AS copies FROM (SELECT DISTINCT * FROM tracking_frames) GROUP BY ALL),
 f AS (
@@ -676,8 +707,8 @@ moved AS (
   SELECT sel.request_id, sel.k, sel.t, a.team, a.p.player_key AS player_key,
     CASE WHEN b.player_key IS NULL THEN CAST(a.p.x AS DOUBLE) ELSE CAST(a.p.x AS DOUBLE) + sel.alpha * (b.x - CAST(a.p.x AS DOUBLE)) END AS x,
     CASE WHEN b.player_key IS NULL THEN CAST(a.p.y AS DOUBLE) ELSE CAST(a.p.y AS DOUBLE) + sel.alpha * (b.y - CAST(a.p.y AS DOUBLE)) END AS y,
-    sa.bx + sel.alpha * (sb.bx - sa.bx) AS ball_x,
-    sa.by + sel.alpha * (sb.by - sa.by) AS ball_y
+    sa.bx + sel.alpha * (COALESCE(sb.bx, sa.bx) - sa.bx) AS ball_x,
+    sa.by + sel.alpha * (COALESCE(sb.by, sa.by) - sa.by) AS ball_y
   FROM sel
   JOIN s sa ON sa.request_id = sel.request_id AND sa.i = sel.ai
   JOIN s sb ON sb.request_id = sel.request_id AND sb.i = sel.bi
@@ -885,5 +916,7 @@ def all_oracles() -> dict[str, str]:
         "persisted_events_shipped_rule": PERSISTED_SHIPPED_RULE_SQL,
         "event_detection_accuracy": EVENT_DETECTION_ACCURACY_SQL,
         "plan_batches": PLAN_BATCHES_SQL,
+        "fill_frames_from_copies": FILL_FRAMES_SQL,
+        "sync_event_feed": SYNC_EVENTS_SQL,
     }
     return out
