@@ -171,8 +171,9 @@ class LandingLayout:
 
 @dataclass(frozen=True)
 class CompactionOptions:
-    """Output layout: batch target size and Parquet writer settings."""
+    """Output layout: target sizes of batches and of the files in them, and Parquet writer settings."""
 
     target_mb: float = 300.0
+    file_mb: float = 150.0
     row_group_rows: int = 250_000
     codec: str = "zstd"
