@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.options import LandingLayout, standard_options
 from touchline.plans.curate import LandingTables, curate
 from touchline.streaming.curate_stream import curate_stream
+from touchline.tables import FRAME_RECORD_SCHEMA
 from tests.compare import assert_same_bag, spark_rows
 
 
@@ -43,6 +44,32 @@ def test_stream_in_parts_matches_batch(spark, data_dir):
     assert_same_bag(spark_rows(got), spark_rows(expected), "stream")
 
 
+def test_a_batch_reads_only_the_partitions_it_touches(spark, tmp_path):
+    """Frames made up for the test; files of untouched partitions are damaged, so reading one would fail."""
+    meta = spark.createDataFrame([], "source_path string, description string, year int, month int, day int, pitchLength double, pitchWidth double, "
+                                 "homePlayers array<struct<name:string,position:string,optaId:string>>, awayPlayers array<struct<name:string,position:string,optaId:string>>")
+    folder, chunk = LandingLayout().tracking_folder.rstrip("/"), standard_options().frames_per_chunk
+    paths = [f"{folder}/{m}.jsonl" for m in (1, 2)]
+    listing = spark.createDataFrame([(p, 1, None, None, None) for p in paths], "path string, length long, modified_at timestamp, head_bytes binary, tail_bytes binary")
+    squad = [("7", "p7", 7, [0.0, 0.0], 1.0)]
+
+    def land(name, match, frames):
+        rows = [(paths[match - 1], 1, f, f / 25, 40 * f, True, "home", ([0.5, 0.0], 1.0), squad, []) for f in frames]
+        spark.createDataFrame(rows, FRAME_RECORD_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        os.makedirs(f"{tmp_path}/landing", exist_ok=True)
+        os.rename(glob.glob(f"{tmp_path}/{name}/*.parquet")[0], f"{tmp_path}/landing/{name}.parquet")
+        return curate_stream(spark, f"{tmp_path}/landing", "*.parquet", listing, meta, f"{tmp_path}/out")
+
+    land("first", 1, [*range(20), *range(5 * chunk, 5 * chunk + 20)])
+    land("second", 2, range(20))
+    for part in ("part_match=1/part_chunk=5", "part_match=2/part_chunk=0"):
+        (file,) = glob.glob(f"{tmp_path}/out/bronze/batch_id=*/{part}/*.parquet")
+        with open(file, "wb") as damaged:
+            damaged.write(b"damaged on purpose")
+        os.remove(os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc"))
+    assert land("third", 1, range(20, 40)).where("frame_id < 40 and opta_match_id = 1 and team = 'home'").count() == 40
+
+
 def test_run_log_stream_restarts_without_double_counting(spark, data_dir):
     from touchline.operators.runlog_stats import task_duration_stats
     from touchline.streaming.runlog_stream import stream_task_stats
