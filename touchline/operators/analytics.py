@@ -170,28 +170,26 @@ def pitch_control(t: DataFrame) -> DataFrame:
 
 
 def overload_counterpress(t: DataFrame) -> DataFrame:
-    """The possessing side against each other side of the frame: rings, overload, extents, speed."""
+    """The possessing side against the other side of the frame: rings, overload, extents, speed.
+
+    Each frame is grouped once, with separate aggregates for its two sides.
+    """
     d = F.col("player_ball_distance")
-    per_team = t.groupBy(*FRAME, "team").agg(
-        *_label_cols(),
-        F.max("last_touch").alias("last"),
-        F.count_if(d <= 10).alias("near"),
-        F.count_if((d > 10) & (d <= 25)).alias("ring"),
-        (F.max("player_x") - F.min("player_x")).cast("float").alias("width"),
-        (F.max("player_y") - F.min("player_y")).cast("float").alias("depth"),
-        F.avg("player_speed").alias("speed"),
-    )
-    p = per_team.where(F.col("team") == F.col("last")).alias("p")
-    dfd = per_team.alias("d")
-    pairs = p.join(
-        dfd,
-        [F.col(f"p.{k}") == F.col(f"d.{k}") for k in FRAME] + [F.col("p.team") != F.col("d.team")],
-        "inner",
-    )
-    return pairs.select(
-        F.col("p.opta_match_id").alias("opta_match_id"), F.col("p.fixture").alias("fixture"),
-        F.col("p.match_date").alias("match_date"), F.col("p.period").alias("period"),
-        F.col("p.frame_id").alias("frame_id"), F.col("p.team").alias("possession_team"),
+
+    def measured(side: str) -> Column:
+        own = lambda c: F.when(F.col("team") == side, c)
+        extent = lambda c: (F.max(own(F.col(c))) - F.min(own(F.col(c)))).cast("float")
+        return F.struct(
+            F.lit(side).alias("team"), F.count_if(F.col("team") == side).alias("rows"), F.max(own(F.col("last_touch"))).alias("last"),
+            F.count_if(own(d <= 10)).alias("near"), F.count_if(own((d > 10) & (d <= 25))).alias("ring"),
+            extent("player_x").alias("width"), extent("player_y").alias("depth"), F.avg(own(F.col("player_speed"))).alias("speed"),
+        ).alias(side)
+
+    sides = F.array(F.struct(F.col("home").alias("p"), F.col("away").alias("d")), F.struct(F.col("away").alias("p"), F.col("home").alias("d")))
+    pairs = F.filter(sides, lambda s: (s["p"]["team"] == s["p"]["last"]) & (s["d"]["rows"] > 0))
+    frames = t.groupBy(*FRAME).agg(*_label_cols(), measured("home"), measured("away"))
+    return frames.select(*FRAME, "fixture", "match_date", F.inline(pairs)).select(
+        "opta_match_id", "fixture", "match_date", "period", "frame_id", F.col("p.team").alias("possession_team"),
         F.col("p.near").alias("support_near_ball"), F.col("p.ring").alias("support_second_ring"),
         F.col("d.near").alias("counterpress_near_ball"), F.col("d.ring").alias("defending_second_ring"),
         (F.col("p.near") - F.col("d.near")).alias("overload_delta_10m"),
@@ -321,59 +319,20 @@ def frame_events(t: DataFrame) -> DataFrame:
     return g.select(*FRAME, F.size("events").cast("int").alias("event_count"), "events")
 
 
-def match_summary(t: DataFrame, spells: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per curated match: frames, rows, players, spells, passes and shots.
+def match_summary(t: DataFrame) -> DataFrame:
+    """One row per match from a curated table that carries ``_spell_start`` flags.
 
-    Distinct frames and players are counted by their own partial aggregations (no
-    multi-distinct expansion of the fact rows).
+    Frames, rows, players, spells and events are all counted in one pass over the curated rows.
     """
-    base = t.groupBy("opta_match_id").agg(*_label_cols(), F.count(F.lit(1)).alias("player_rows"))
-    frames = t.select("opta_match_id", "period", "frame_id").distinct().groupBy("opta_match_id").agg(
-        F.count(F.lit(1)).alias("frames"))
-    players = (t.where(F.col("opta_player_id").isNotNull()).select("opta_match_id", "opta_player_id").distinct()
-               .groupBy("opta_match_id").agg(F.count(F.lit(1)).alias("players")))
-    sp = spells.groupBy("opta_match_id").agg(F.count(F.lit(1)).alias("spells"))
-    ev = events.groupBy("opta_match_id").agg(
-        F.count_if(F.col("event_type") == "pass").alias("passes"),
-        F.count_if(F.col("event_type") == "shot").alias("shots"),
-    )
-    out = base.join(frames, "opta_match_id", "left").join(players, "opta_match_id", "left")
-    out = out.join(sp, "opta_match_id", "left").join(ev, "opta_match_id", "left")
-    return out.select(
-        "opta_match_id", "fixture", "match_date",
-        F.coalesce("frames", F.lit(0)).cast("bigint").alias("frames"), "player_rows",
-        F.coalesce("players", F.lit(0)).cast("bigint").alias("players"),
-        F.coalesce("spells", F.lit(0)).cast("bigint").alias("spells"),
-        F.coalesce("passes", F.lit(0)).cast("bigint").alias("passes"),
-        F.coalesce("shots", F.lit(0)).cast("bigint").alias("shots"),
-    )
-
-
-def match_summary_flags(t: DataFrame) -> DataFrame:
-    """Match summary from a curated table that carries ``_spell_start`` flags.
-
-    One aggregation per match counts rows, spells and events; distinct frames and players
-    come from their own partial aggregations.
-    """
-    base = t.groupBy("opta_match_id").agg(
+    count = lambda c, name: F.count_if(c).cast("bigint").alias(name)
+    return t.groupBy("opta_match_id").agg(
         *_label_cols(),
+        F.count_distinct("period", "frame_id").alias("frames"),
         F.count(F.lit(1)).alias("player_rows"),
-        F.count_if(F.col("_spell_start")).alias("spells"),
-        F.count_if(F.col("event_type") == "pass").alias("passes"),
-        F.count_if(F.col("event_type") == "shot").alias("shots"),
-    )
-    frames = t.select("opta_match_id", "period", "frame_id").distinct().groupBy("opta_match_id").agg(
-        F.count(F.lit(1)).alias("frames"))
-    players = (t.where(F.col("opta_player_id").isNotNull()).select("opta_match_id", "opta_player_id").distinct()
-               .groupBy("opta_match_id").agg(F.count(F.lit(1)).alias("players")))
-    out = base.join(frames, "opta_match_id", "left").join(players, "opta_match_id", "left")
-    return out.select(
-        "opta_match_id", "fixture", "match_date",
-        F.coalesce("frames", F.lit(0)).cast("bigint").alias("frames"), "player_rows",
-        F.coalesce("players", F.lit(0)).cast("bigint").alias("players"),
-        F.col("spells").cast("bigint").alias("spells"),
-        F.col("passes").cast("bigint").alias("passes"),
-        F.col("shots").cast("bigint").alias("shots"),
+        F.count_distinct("opta_player_id").alias("players"),
+        count(F.col("_spell_start"), "spells"),
+        count(F.col("event_type") == "pass", "passes"),
+        count(F.col("event_type") == "shot", "shots"),
     )
 
 

@@ -147,20 +147,14 @@ def spells_from_bounds(t: DataFrame) -> DataFrame:
 
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per match: frames, rows, players, spells, passes and shots in one pass over the curated rows."""
-    return A.match_summary_flags(curated_with_bounds(spark, folder))
+    return A.match_summary(curated_with_bounds(spark, folder))
 
 
 def persisted_events_shipped_rule(spark: SparkSession, folder: str, label_frames: int = 5) -> DataFrame:
     """Rows labelled by the production rule, each label carried over five consecutive frames."""
-    rules = [r.normalised(0.2) for r in shipped_rule()]
-    t = _keyed(curated(spark, folder)).select(*seq.TRACK, "frame_id", "player_ball_distance", "ball_speed")
-    halo = seq.halo_frames(1, rules, label_frames)
-    rows = seq.co_locate_chunks(seq.with_chunks(t, "frame_id", CHUNK, halo))
-    rows = seq.label_tracks(rows, "player_ball_distance", "ball_speed", None, 1, rules, label_frames,
-                            event_out="_label")
-    return rows.where(F.col("_own") & F.col("_label").isNotNull()).select(
-        "opta_match_id", "period", "team", "player_key", "frame_id", F.col("_label").alias("event_type")
-    )
+    options = standard_options().with_(model="normalized", event_rules=shipped_rule(), event_label_frames=label_frames, switches=Switches(possession=False))
+    return _keyed(curated(spark, folder, options).where(F.col("event_type").isNotNull())).select(*seq.TRACK, "frame_id", "event_type").select(
+        "opta_match_id", "period", "team", "player_key", "frame_id", "event_type")
 
 
 def possession_transitions_of(t: DataFrame, chunk_frames: int = CHUNK) -> DataFrame:
