@@ -47,7 +47,7 @@ def made_up_rows(count):
     return [*rows, *[("en", "New York is a big, big city")] * 9, ("en", None), (None, None), ("fr", ""), ("fr", " \t.\n"), ("fr", "one"), ("long", "so it goes on and on " * 3000)]
 
 
-@pytest.mark.parametrize(("together", "bits"), [(1 << 20, 27), (50, 10)])
+@pytest.mark.parametrize(("together", "bits"), [(1 << 18, 27), (50, 10)])
 def test_equals_a_direct_count(spark, monkeypatch, together, bits):
     # Small slices and a table of pairs that is far too small change the work, not the result.
     monkeypatch.setattr(module, "TOGETHER", together)

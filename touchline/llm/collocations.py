@@ -27,7 +27,7 @@ LONGEST = 4
 #: Binary logarithm of the bits in the table of frequent pairs, which is sent to every task (16 MB).
 TABLE_BITS = 27
 #: Words that a task counts together.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 18
 
 #: Stands for the end of a piece; no UTF-8 text holds this byte.
 _END = b"\xff"
