@@ -32,10 +32,12 @@ _NEUTRAL = frozenset(("div", "section", "ul", "ol", "table", "p", "figure"))
 _HINT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 #: What a silent element holds: anything but its own tags, or a whole element of its kind.
 _INSIDE = r"[^<]++|<(?!/?(?P=silent)\b)"
+#: What stands in a tag after its name. A tag that is never closed ends before the next one.
+_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|$)|<svg\b[^>]*/>"
-    rf"|<(?P<silent>{_SILENT})\b[^>]*>(?:{_INSIDE}|<(?P=silent)\b[^>]*/>|<(?P=silent)\b[^>]*>(?:{_INSIDE})*+</(?P=silent)\s*>)*+</(?P=silent)\s*>"
-    r"|<!\[CDATA\[|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|$)|<(?P<raw>{_RAW})\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|$)|<svg\b[^<>]*/>"
+    rf"|<(?P<silent>{_SILENT})\b[^<>]*>(?:{_INSIDE}|<(?P=silent)\b[^<>]*/>|<(?P=silent)\b[^<>]*>(?:{_INSIDE})*+</(?P=silent)\s*>)*+</(?P=silent)\s*>"
+    rf"|<!\[CDATA\[|<[!?][^<>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<attributes>{_ATTRIBUTES})(?:>|(?=<)|$)",
     re.S | re.I,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
