@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -132,6 +133,21 @@ def test_tree_judges_a_page_that_it_has_not_seen():
         assert sum((Counter(found) & Counter(want)).values()) >= 0.8 * max(len(found), len(want))
 
 
+def test_plain_pages_lose_their_short_surroundings():
+    article = ("The bakery on the corner has sold bread since the war, and the oven is still heated with wood from the forest nearby. "
+               "Every morning at four the baker lights the fire and sets out the dough that has rested through the night.")
+    page = f"<div>Best Deals Daily</div><div><p>{'</p><p>'.join(article.split('. ', 1))}</p></div><div>Copyright Daily Media</div>"
+    tree = article_text.train_tree(*article_text.labelled_blocks())
+    assert article_text.main_text(page, tree) == article.replace(". ", " ", 1)
+
+
+@pytest.mark.parametrize("tag", ["<a ", '<a href="', "<script ", "<! ", "<svg ", "<button>", "<title>x", " <select><button>"])
+def test_tags_that_never_close_take_linear_time(tag):
+    start = time.process_time()
+    assert article_text.blocks("<p>Some text.</p>" + tag * (1_000_000 // len(tag)))[0][0] == "Some text."
+    assert time.process_time() - start < 5
+
+
 def test_token_files_give_back_all_ids_and_single_documents(spark, docs, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_BYTES", 4000)
     token_files.write_token_files(docs, tokenizer_file(spark, "word_bpe_49k.json"), f"{tmp_path}/t")
@@ -225,3 +241,20 @@ def test_empty_tables(spark):
     results = [mixing.mix_sources(docs), quality_rules.judge_documents(docs, labels), phrases.compare_with_edits(docs), licenses.find_licenses(docs), article_text.extract_text(pages)]
     results.append(packing.pack(packing.encoded_pieces(docs, tokenizer_file(spark, "byte_bpe_50k.json"))))
     assert [r.count() for r in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("// SPDX-License-Identifier: MIT\nint main() {}", {"MIT"}),
+        ("# SPDX-License-Identifier: BSD-3-Clause", {"BSD"}),
+        ("/* spdx-license-identifier: (GPL-2.0-or-later OR Apache-2.0) */", {"GPL-2.0", "Apache-2.0"}),
+        ("SPDX-License-Identifier: Unknown-1.0\nMIT", set()),
+        ("MIT License\n\nCopyright (c) 2019 A. Person", {"MIT"}),
+        ("available under the Creative Commons Attribution-ShareAlike License 4.0", {"CC-BY-SA-4.0"}),
+        ("The SPDX license list names the MIT license.", set()),
+    ],
+)
+def test_tags_and_short_notices_are_found(text, names):
+    scanner = licenses.Scanner(licenses.NOTICES)
+    assert {found[0] for found in scanner.find(f"Some words first. {text}\n")} == names

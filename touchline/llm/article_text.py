@@ -56,6 +56,14 @@ LABELLED = (
     "<article>[[<p>One.</p><p><a href=/l>Read the full report of the year</a>.</p>]]<aside><p>More stories that our readers liked this week, picked by hand for you.</p></aside>[[<p>End.</p>]]</article><div class=related><a href=/r>Another story</a></div>",
     "<div class='wrap has-sidebar header-fixed'><div class=header><a href=/>The Gazette</a></div><div class=text>[[<h1>A new ferry</h1><p>The ferry crosses the strait four times a day and carries sixty cars on each trip.</p><p>Tickets are sold on board.</p>]]</div><div class=sidebar><p>Plan your next trip with our free map of all the islands in the north.</p></div></div>",
     "<div class='page sidebar'><article>[[<h1>Bread</h1><p>Knead the dough for ten minutes and let it rest in a warm place until it has doubled.</p><p>Bake it.</p>]]</article><section class=comments><article><p>I tried this on Sunday and the whole family asked for more of it.</p></article></section></div>",
+    "<div class=page><div class=nav><a href=/>Island News</a></div><div class=body>[[<h1>New school opens</h1><p>The school on the hill has room for ninety pupils and a kitchen where they cook their own lunch.</p><p>Lessons start in August.</p>]]</div><div class=sidebar><p>Find out when the next boat leaves for the mainland and what a ticket costs this summer.</p></div></div>",
+    # Plain pages, whose elements say nothing: only the words of a block and its neighbours tell.
+    "<div>The Morning Post</div><div>Monday edition</div><div>[[<p>The harbour was closed for two days after the storm had damaged the northern pier and three cranes.</p><p>Ships waited outside the bay until the water was calm enough for the pilots to board them.</p><p>Nobody was hurt.</p><p>The owners expect that repairs will take until the end of the month and cost two million.</p>]]</div><div>Copyright The Morning Post</div>",
+    "<div>Save on new tyres today</div><div>[[<p>Children in the village learn to read with the help of a retired teacher who visits them twice a week.</p><p>She brings books from the town library and lets everyone choose one for the days until her next visit.</p>]]</div><div>All rights reserved</div><div>Printed on recycled paper</div>",
+    "<div>Garden World</div><div>[[<p>Tomatoes need warm soil, so wait until the nights are mild before you plant them outside in the open.</p><p>Water them early in the morning and keep the leaves dry, because wet leaves invite disease.</p><p>Pick them ripe.</p><p>Fruit that is still green in October ripens indoors if you store it next to an apple in a box.</p>]]</div><div>Order our seeds now</div><div>Made with care</div>",
+    "<div>Your holiday starts here</div><div>Book now</div><div>[[<p>The old railway line through the hills is now a path for walkers and cyclists, forty kilometres long.</p><p>It crosses nine bridges and passes through two tunnels, which are lit until ten in the evening.</p>]]</div><div>Terms apply</div><div>Follow us everywhere</div>",
+    "<div>City Science Letter</div><div>[[<p>Researchers have counted the bees on the roofs of the city and found more species than in the fields around it.</p><p>They believe that flowers on balconies bloom for a longer part of the year than those on farmland do.</p><p>The count goes on.</p><p>Next spring the group wants to find out how far the insects fly between the parks and the river.</p>]]</div><div>Imprint and contact</div>",
+    "<div>Win a new phone</div><div>[[<p>The museum shows paintings that were hidden in a cellar for eighty years and found by a plumber last winter.</p><p>Experts cleaned them for months before the colours of the sky and the sea could be seen again.</p>]]</div><div>Only while stocks last</div>",
 )
 
 
@@ -133,7 +141,9 @@ def train_tree(rows: np.ndarray, kept: np.ndarray, depth: int = 5):
     if depth == 0 or kept.all() or not kept.any():
         return bool(2 * kept.sum() >= len(kept))
     impurity = lambda x: 2 * x.sum() * (len(x) - x.sum()) / max(1, len(x))
-    options = [(impurity(kept[rows[:, f] < t]) + impurity(kept[rows[:, f] >= t]), f, t) for f in range(rows.shape[1]) for t in np.unique(rows[:, f])[1:]]
+    # Thresholds lie half-way between two values that occur.
+    halves = [(f, (v[1:] + v[:-1]) / 2) for f in range(rows.shape[1]) for v in [np.unique(rows[:, f])]]
+    options = [(impurity(kept[rows[:, f] < t]) + impurity(kept[rows[:, f] >= t]), f, t) for f, cuts in halves for t in cuts]
     if not options:
         return bool(2 * kept.sum() >= len(kept))
     _, f, t = min(options)

@@ -3,13 +3,14 @@
 A document that holds enough of a notice's shingles is looked at through overlapping windows about
 as long as the notice. The MinHash of a window's shingles is compared with those of the notices band
 by band; a window that agrees with a notice in any band is a candidate. Candidates are verified: the
-share of the notice's shingles that lie together there must reach the threshold.
+share of the notice's shingles that lie together there must reach the threshold. License tags, which
+are shorter than a shingle, are read as they stand.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from importlib.resources import files
 from zlib import crc32
 
@@ -47,13 +48,13 @@ def _creative_commons(kind: str, version: str) -> tuple[str, ...]:
     name = f"Creative Commons {'-'.join(words[k] for k in kind.split('-'))} {version}"
     scope = {"4.0": "International", "3.0": "Unported"}.get(version, "Generic")
     links = f"creativecommons.org/licenses/{kind}/{version}"
-    return (*[f"{verb} CC {kind} {version}." for verb in _VERBS], f"{name} {scope} License", f"{name} {scope} Public License", f"{name} License", links)
+    return (*[f"{verb} CC {kind} {version}." for verb in _VERBS], f"{name} {scope} License", f"{name} {scope} Public License", f"{name} License", f"{name.removesuffix(version)}License {version}", links)
 
 
 #: Short forms, file headers and full texts of common licenses.
 NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (*[f"{verb} the {name}" for verb in _VERBS for name in ("Apache License, Version 2.0.", "Apache License 2.0", "Apache 2.0 License")], "SPDX-License-Identifier: Apache-2.0", _read("Apache-2.0")),
-    "MIT": (*[f"{verb} the MIT License." for verb in _VERBS], "The MIT License (MIT) Copyright", _read("MIT").partition(" (the ")[0], _read("MIT")),
+    "MIT": (*[f"{verb} the MIT License." for verb in _VERBS], *[f"MIT License Copyright (c) {year}" for year in range(1988, 2041)], "The MIT License (MIT) Copyright", _read("MIT").partition(" (the ")[0], _read("MIT")),
     "GPL-1.0": _gnu("", "1.0", _read("GPL-1")),
     "GPL-2.0": _gnu("", "2.0", _read("GPL-2")),
     "GPL-3.0": _gnu("", "3.0", _read("GPL-3")),
@@ -71,6 +72,22 @@ NOTICES: dict[str, tuple[str, ...]] = {
 }
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: A tag that names licenses by their short identifiers, too few words for a shingle.
+_TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.I)
+_TAGGED = re.compile(r"[a-z0-9][a-z0-9.+-]*", re.I)
+
+
+def tagged_licenses(text: str, names: Collection[str]) -> Iterator[tuple[str, int, int]]:
+    """Each of ``names`` that a license tag in the text gives, with the tag's first word and number of words."""
+    by_id = {n.lower(): n for n in names}
+    for tag in _TAG.finditer(text):
+        for found in _TAGGED.findall(tag[1]):
+            plain = re.sub(r"(?:-only|-or-later|\+)$", "", found.lower().rstrip("."))
+            name = by_id.get(plain) or by_id.get("bsd" if re.fullmatch(r"bsd-[234]-clause", plain) else "")
+            if name:
+                before, own = (len(_WORD.findall(t.lower().encode())) for t in (text[: tag.start()], text[tag.start() : tag.start(1)] + found))
+                yield name, before, own
+
 RESULT = "doc_id long, license string, containment double, first_word long, n_words long"
 
 
@@ -119,6 +136,15 @@ class Scanner:
 
         Of notices with much the same words that match in one place, only the closest is given.
         """
+        tagged = {}
+        if "icense-" in text or "ICENSE-" in text:
+            for name, first, count in tagged_licenses(text, self.names):
+                tagged.setdefault(name, (name, 1.0, first, count))
+        yield from tagged.values()
+        yield from (m for m in self._matches(text) if m[0] not in tagged)
+
+    def _matches(self, text: str) -> Iterator[tuple[str, float, int, int]]:
+        """The same for notices that are long enough for shingles."""
         words = _WORD.findall(text.lower().encode())
         hashes = _shingles(words)
         if not len(hashes):
