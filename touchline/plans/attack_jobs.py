@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.ids import player_key
 from touchline.operators import attacks
 from touchline.operators.flatten import chosen_frames
+from touchline.operators.pass_network import pass_network as network_of
 from touchline.operators.sequences import TRACK
 from touchline.options import CurationOptions, Switches, standard_options
 from touchline.plans.analytics_jobs import CHUNK, curated_with_bounds
@@ -38,6 +39,11 @@ def pass_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return attacks.pass_outcomes(moments(spark, folder), stopped_frames(spark, folder), CHUNK)
 
 
+def pass_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Who passed to whom in each team and match, and how central each player was."""
+    return network_of(pass_outcomes(spark, folder))
+
+
 def attack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Unbroken team attacks with their passes and shots."""
     return attacks.attack_sequences(_chained(spark, folder))
