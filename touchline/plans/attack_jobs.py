@@ -10,6 +10,7 @@ from touchline.operators import attacks
 from touchline.operators.flatten import chosen_frames
 from touchline.operators.pass_network import pass_network as network_of
 from touchline.operators.sequences import TRACK
+from touchline.operators.similar import ball_paths, similar_attacks as nearest_attacks
 from touchline.options import CurationOptions, Switches, standard_options
 from touchline.plans.analytics_jobs import CHUNK, curated_with_bounds
 from touchline.plans.curate import sources_for
@@ -49,6 +50,12 @@ def attack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return attacks.attack_sequences(_chained(spark, folder))
 
 
+def similar_attacks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every attack, the five attacks of other matches in which the ball took the most similar path."""
+    rows = curated(spark, folder, CurationOptions(model="normalized", switches=Switches.all_off()))
+    return nearest_attacks(ball_paths(attack_sequences(spark, folder), rows))
+
+
 def zone_threat(spark: SparkSession, folder: str) -> DataFrame:
     """How likely an attack is to reach a shot from each zone."""
     return attacks.zone_threat(attacks.with_endings(_chained(spark, folder)))
