@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.ids import player_key
 from touchline.operators import attacks
 from touchline.operators.flatten import chosen_frames
+from touchline.operators.pass_difficulty import pass_difficulty as rated_passes, pass_features
 from touchline.operators.pass_network import pass_network as network_of
 from touchline.operators.sequences import TRACK
 from touchline.operators.similar import ball_paths, similar_attacks as nearest_attacks
@@ -40,6 +41,13 @@ def pass_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return attacks.pass_outcomes(moments(spark, folder), stopped_frames(spark, folder), CHUNK)
 
 
+def pass_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each pass was to be completed, and what its passer added over that."""
+    rows = curated(spark, folder, CurationOptions(model="normalized", switches=Switches.all_off())).withColumn("player_key", player_key())
+    passes = cut_lineage(pass_outcomes(spark, folder).select(*TRACK, "frame_id", "completed"))
+    return rated_passes(pass_features(passes, rows, standard_options().max_broadcast_rows))
+
+
 def pass_network(spark: SparkSession, folder: str) -> DataFrame:
     """Who passed to whom in each team and match, and how central each player was."""
     return network_of(pass_outcomes(spark, folder))
