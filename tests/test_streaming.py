@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from touchline.options import LandingLayout, standard_options
+from touchline.plans import curation_jobs, runlog_jobs
 from touchline.plans.curate import LandingTables, curate
 from touchline.streaming.curate_stream import curate_stream
 from touchline.tables import FRAME_RECORD_SCHEMA
@@ -89,3 +90,10 @@ def test_run_log_stream_restarts_without_double_counting(spark, data_dir):
     # A run with nothing new must leave the statistics as they are.
     got = stream_task_stats(spark, landing, "log-*.parquet", *state)
     assert_same_bag(spark_rows(got), spark_rows(task_duration_stats(log)), "run log stream")
+
+
+def test_run_log_stream_reads_a_table_saved_as_several_files(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{folder}/run_log.parquet").repartition(3).write.parquet(f"{tmp_path}/run_log.parquet")
+    got = runlog_jobs.run_log_stream_stats(spark, str(tmp_path))
+    assert_same_bag(spark_rows(got), spark_rows(runlog_jobs.task_duration_stats(spark, folder)), "run log in several files")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import runlog_stats as L
 from touchline.sources.runlog import expose, query_run_log as run_sql, read_run_log
+from touchline.tables import stream_path
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,4 +55,4 @@ def run_log_stream_stats(spark: SparkSession, folder: str) -> DataFrame:
     from touchline.streaming.runlog_stream import stream_task_stats
 
     root = f"{output_root(spark)}/run_log_stream"
-    return stream_task_stats(spark, folder.rstrip("/"), "run_log.parquet", f"{root}/stats", f"{root}/checkpoint")
+    return stream_task_stats(spark, stream_path(folder, "run_log"), "*", f"{root}/stats", f"{root}/checkpoint")
