@@ -97,3 +97,11 @@ def test_run_log_stream_reads_a_table_saved_as_several_files(spark, data_dir, tm
     spark.read.parquet(f"{folder}/run_log.parquet").repartition(3).write.parquet(f"{tmp_path}/run_log.parquet")
     got = runlog_jobs.run_log_stream_stats(spark, str(tmp_path))
     assert_same_bag(spark_rows(got), spark_rows(runlog_jobs.task_duration_stats(spark, folder)), "run log in several files")
+
+
+def test_curation_stream_reads_a_table_saved_as_several_files(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    for table, files in (("tracking_frames", 2), ("landing_files", 1), ("match_metadata", 1)):
+        spark.read.parquet(f"{folder}/{table}.parquet").repartition(files).write.parquet(f"{tmp_path}/{table}.parquet")
+    got = curation_jobs.curate_stream(spark, str(tmp_path))
+    assert_same_bag(spark_rows(got), spark_rows(curation_jobs.curate_frames(spark, folder)), "frames in several files")
