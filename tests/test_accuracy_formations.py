@@ -1,9 +1,11 @@
 """Event matching and formation clustering on rows built here."""
 
+import os
 import random
 
 from touchline.operators.accuracy import detection_accuracy
 from touchline.operators.formations import formation_clusters, team_shapes
+from touchline.plans import analytics_jobs
 
 
 def test_detection_accuracy_matches_direct_count(spark):
@@ -46,3 +48,9 @@ def test_every_player_shapes_the_formation(spark):
     shapes = {r["frame_bucket"]: list(r["features"]) for r in team_shapes(t).collect()}
     assert all(abs(sum(s) - 1) < 1e-9 for s in shapes.values())
     assert all(shapes[b] != shapes[0] for b in range(1, 14))
+
+
+def test_comparing_events_with_tags_does_not_curate_again(spark, data_dir):
+    for job in (analytics_jobs.calibrate_event_thresholds,):
+        plan = job(spark, os.path.join(data_dir, "odd"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "Window" not in plan, job.__name__
