@@ -51,6 +51,6 @@ def test_every_player_shapes_the_formation(spark):
 
 
 def test_comparing_events_with_tags_does_not_curate_again(spark, data_dir):
-    for job in (analytics_jobs.calibrate_event_thresholds,):
+    for job in (analytics_jobs.event_detection_accuracy, analytics_jobs.calibrate_event_thresholds):
         plan = job(spark, os.path.join(data_dir, "odd"))._jdf.queryExecution().optimizedPlan().toString()
         assert "Window" not in plan, job.__name__
