@@ -147,3 +147,9 @@ def test_spells_and_transitions_stitch_across_chunks(spark, seed):
 def test_rule_priority_prefers_faster_then_farther():
     rules = [EventRule("a", 5, 0, 0.2, 1.2, 5.2), EventRule("b", 5, 0, 0.2, 1.5, 11.2), EventRule("c", 3, 0, 0.2, 1.5, 11.2)]
     assert [r.name for r in seq.rule_priority(rules)] == ["c", "b", "a"]
+
+
+def test_tasks_follow_the_number_of_records(spark):
+    """However small their encoded size, many frame records are dealt to many tasks."""
+    df = spark.range(10).selectExpr("id as opta_match_id", "1 as period", "0 as _chunk")
+    assert seq.co_locate_chunks(df, 50 * seq.RECORDS_PER_TASK).rdd.getNumPartitions() == 50
