@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from touchline.operators.flatten import distinct_frames
+from touchline.operators.flatten import distinct_frames, flatten_players
 from touchline.plans import curation_jobs
 
 # Made-up records: frame 2 comes twice alike, frame 3 with two clocks, and one record without a period comes twice.
@@ -25,3 +25,13 @@ def test_records_are_not_moved_whole_for_it(spark, data_dir):
     plan = curation_jobs.curate_frames_minimal(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     once = plan[plan.index("Union"):plan.index("LeftAnti")]
     assert "Aggregate" not in once and "RepartitionByExpression" not in once
+
+
+def test_negative_zeros_become_plain_ones(spark):
+    """Made-up frames, the second recorded twice; all values are negative zeros."""
+    player = "array(named_struct('optaId', '7', 'playerId', 'p', 'number', 7L, 'xyz', array(-0D, -0D, -0D), 'speed', -0D))"
+    frames = spark.createDataFrame([(1,), (2,), (2,)], "frameIdx long").selectExpr(
+        "9L opta_match_id", "1L period", "*", "-0D gameClock", "1L wallClock", "true live", "'home' lastTouch",
+        "named_struct('xyz', array(-0D, -0D, -0D), 'speed', -0D) ball", f"{player} homePlayers", f"{player} awayPlayers")
+    rows = flatten_players(frames).select("game_clock", "player_x", "player_speed", "ball_y", "ball_speed").collect()
+    assert len(rows) == 4 and {str(v) for r in rows for v in r} == {"0.0"}
